@@ -146,16 +146,19 @@ DOCUMENT_CLEAN_COLUMNS = [
 ]
 
 
-def clean_for_documents(rows: DataFrame, job: str = "clean_for_documents") -> DataFrame:
+def clean_for_documents(
+    rows: DataFrame, job: str = "clean_for_documents", extra: list[Column] | None = None
+) -> DataFrame:
     """Type extract lines by the document loader's rules.
 
     Missing prices stay NULL (never NaN); junk prices such as ``$95`` become
     NULL. Strict integer columns fail the job on a missing or unparseable
     value; ``number_of_reviews_ltm`` and ``reviews_per_month`` default to 0;
     a missing ``last_review`` becomes empty text. Text is kept as delivered.
+    ``extra`` columns, computed from the raw fields, are kept after line_no.
     """
     rows = _fail_fast(_with_id_column(rows), _document_rules(), job)
-    return rows.select(F.col("line_no"), *document_values())
+    return rows.select(F.col("line_no"), *(extra or []), *document_values())
 
 
 def star_values() -> list[Column]:
