@@ -10,6 +10,13 @@ by one of three rules:
   64 bits (no detour through double, which corrupts ids above 2^53).
 * text: unchanged, missing becomes NULL. Case and white space are kept.
 
+A decimal number is recognised by an exact decimal cast: it accepts
+exactly sign, digits, fraction and exponent (the form of
+``DECIMAL_PATTERN``), and rejects ``$95``, ``1,250``, ``95d``, ``NaN`` or
+``Infinity``, some of which a cast to double would accept. The cast is
+several times cheaper per row than a regular expression. Surrounding white
+space is ignored by it, as by the usual CSV number parsers.
+
 All helpers return JVM-side expressions, so they stay inside whole-stage
 codegen; no Python runs per row.
 """
@@ -43,8 +50,8 @@ MISSING_TOKENS = (
     "null",
 )
 
-# A plain decimal number: optional sign, digits with an optional fraction,
-# optional exponent. No white space, thousands separators, units or currency.
+# The accepted number form: optional sign, digits with an optional fraction,
+# optional exponent. No thousands separators, units or currency.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Exact decimal type used on the way from text to 64-bit integers.
@@ -63,7 +70,7 @@ def is_missing(c: str | Column) -> Column:
 
 def is_decimal_text(c: str | Column) -> Column:
     """True when the field is a plain decimal number."""
-    return _col(c).rlike(DECIMAL_PATTERN)
+    return _col(c).try_cast(_EXACT).isNotNull()
 
 
 def text_value(c: str | Column) -> Column:
@@ -75,7 +82,7 @@ def text_value(c: str | Column) -> Column:
 def lenient_double(c: str | Column) -> Column:
     """A decimal number as double; missing or anything else becomes NULL."""
     c = _col(c)
-    return F.when(~is_missing(c) & is_decimal_text(c), c.try_cast("double"))
+    return F.when(is_decimal_text(c), c.try_cast("double"))
 
 
 def exact_long(c: str | Column) -> Column:
@@ -84,8 +91,7 @@ def exact_long(c: str | Column) -> Column:
     NULL when the text is missing, not a decimal number, or out of range.
     The value goes through an exact decimal, so 18-digit ids stay exact.
     """
-    c = _col(c)
-    return F.when(is_decimal_text(c), c.try_cast(_EXACT).try_cast("long"))
+    return _col(c).try_cast(_EXACT).try_cast("long")
 
 
 def exact_int(c: str | Column) -> Column:

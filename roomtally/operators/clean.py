@@ -199,7 +199,7 @@ def clean_for_star(rows: DataFrame, job: str = "clean_for_star") -> DataFrame:
 # DuckDB statements that state the same typing rules, used by the tests.
 
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in P.MISSING_TOKENS)
-_NUMBER_SQL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+_NUMBER_SQL = "'" + P.DECIMAL_PATTERN.strip("^$") + "'"
 
 
 def _missing_sql(c: str) -> str:
