@@ -58,83 +58,109 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _EXACT = "decimal(38,18)"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
 
 
-def is_missing(c: str | Column) -> Column:
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+
+
+# SQL text of each rule. Helpers below wrap them in one ``F.expr`` call each:
+# building an expression costs one call into the JVM instead of one per
+# literal and operator, which keeps plan construction fast.
+
+
+def missing_sql(c: str) -> str:
+    return f"({_name(c)} IS NULL OR {_name(c)} IN ({_TOKENS_SQL}))"
+
+
+def decimal_sql(c: str) -> str:
+    return f"(try_cast({_name(c)} AS {_EXACT}) IS NOT NULL)"
+
+
+def exact_long_sql(c: str) -> str:
+    return f"try_cast(try_cast({_name(c)} AS {_EXACT}) AS BIGINT)"
+
+
+def double_sql(c: str) -> str:
+    return f"(CASE WHEN {decimal_sql(c)} THEN try_cast({_name(c)} AS DOUBLE) END)"
+
+
+def long_fails_sql(c: str, required: bool = True) -> str:
+    bad = f"(NOT {missing_sql(c)} AND {exact_long_sql(c)} IS NULL)"
+    return f"({bad} OR {missing_sql(c)})" if required else bad
+
+
+def int_fails_sql(c: str, required: bool = True) -> str:
+    bad = f"(NOT {missing_sql(c)} AND try_cast({exact_long_sql(c)} AS INT) IS NULL)"
+    return f"({bad} OR {missing_sql(c)})" if required else bad
+
+
+def double_fails_sql(c: str, required: bool = False) -> str:
+    bad = f"(NOT {missing_sql(c)} AND NOT {decimal_sql(c)})"
+    return f"({bad} OR {missing_sql(c)})" if required else bad
+
+
+def is_missing(c: str) -> Column:
     """True when the field is NULL or a missing-value token."""
-    c = _col(c)
-    return c.isNull() | c.isin(*MISSING_TOKENS)
+    return F.expr(missing_sql(c))
 
 
-def is_decimal_text(c: str | Column) -> Column:
+def is_decimal_text(c: str) -> Column:
     """True when the field is a plain decimal number."""
-    return _col(c).try_cast(_EXACT).isNotNull()
+    return F.expr(decimal_sql(c))
 
 
-def text_value(c: str | Column) -> Column:
+def text_value(c: str) -> Column:
     """The text unchanged, or NULL when it is missing."""
-    c = _col(c)
-    return F.when(~is_missing(c), c)
+    return F.expr(f"CASE WHEN NOT {missing_sql(c)} THEN {_name(c)} END")
 
 
-def lenient_double(c: str | Column) -> Column:
+def lenient_double(c: str) -> Column:
     """A decimal number as double; missing or anything else becomes NULL."""
-    c = _col(c)
-    return F.when(is_decimal_text(c), c.try_cast("double"))
+    return F.expr(double_sql(c))
 
 
-def exact_long(c: str | Column) -> Column:
+def exact_long(c: str) -> Column:
     """A decimal number truncated toward zero as a 64-bit integer.
 
     NULL when the text is missing, not a decimal number, or out of range.
     The value goes through an exact decimal, so 18-digit ids stay exact.
     """
-    return _col(c).try_cast(_EXACT).try_cast("long")
+    return F.expr(exact_long_sql(c))
 
 
-def exact_int(c: str | Column) -> Column:
+def exact_int(c: str) -> Column:
     """As :func:`exact_long`, then narrowed to 32 bits (NULL if it does not fit)."""
-    return exact_long(c).try_cast("int")
+    return F.expr(f"try_cast({exact_long_sql(c)} AS INT)")
 
 
-def strict_double(c: str | Column) -> Column:
+def strict_double(c: str) -> Column:
     """A decimal number as double; missing becomes NULL (junk is a failure)."""
-    c = _col(c)
-    return F.when(is_decimal_text(c), c.try_cast("double"))
+    return F.expr(double_sql(c))
 
 
-def long_fails(c: str | Column, required: bool = True) -> Column:
+def long_fails(c: str, required: bool = True) -> Column:
     """True when a strict 64-bit integer cast of the field fails."""
-    c = _col(c)
-    present = ~is_missing(c)
-    bad = present & exact_long(c).isNull()
-    return (bad | ~present) if required else bad
+    return F.expr(long_fails_sql(c, required))
 
 
-def int_fails(c: str | Column, required: bool = True) -> Column:
+def int_fails(c: str, required: bool = True) -> Column:
     """True when a strict 32-bit integer cast of the field fails."""
-    c = _col(c)
-    present = ~is_missing(c)
-    bad = present & exact_int(c).isNull()
-    return (bad | ~present) if required else bad
+    return F.expr(int_fails_sql(c, required))
 
 
-def double_fails(c: str | Column, required: bool = False) -> Column:
+def double_fails(c: str, required: bool = False) -> Column:
     """True when a strict double cast fails: junk text, or missing when required."""
-    c = _col(c)
-    present = ~is_missing(c)
-    bad = present & strict_double(c).isNull()
-    return (bad | ~present) if required else bad
+    return F.expr(double_fails_sql(c, required))
 
 
-def nan_to_null(c: str | Column) -> Column:
+def nan_to_null(c: str) -> Column:
     """NaN becomes NULL; other values pass."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
+    return F.expr(f"CASE WHEN NOT isnan({_name(c)}) THEN {_name(c)} END")
 
 
 def utc_day(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -31,60 +31,61 @@ COORDINATES = ("latitude", "longitude")
 TEXT_COLUMNS = ("name", "host_name", "neighbourhood", "room_type", "city")
 
 
-def _document_rules() -> list[tuple[str, Column]]:
-    """(column, failure condition) pairs of the document loader."""
-    rules = [("id", P.long_fails("id"))]
-    rules += [(c, P.long_fails(c)) for c in STRICT_COUNTS]
+def _document_rules() -> list[tuple[str, str]]:
+    """(column, SQL failure condition) pairs of the document loader."""
+    rules = [("id", P.long_fails_sql("id"))]
+    rules += [(c, P.long_fails_sql(c)) for c in STRICT_COUNTS]
     # number_of_reviews_ltm: missing becomes 0 before the strict cast.
-    rules.append(("number_of_reviews_ltm", P.long_fails("number_of_reviews_ltm", required=False)))
-    rules += [(c, P.double_fails(c)) for c in COORDINATES]
+    rules.append(("number_of_reviews_ltm", P.long_fails_sql("number_of_reviews_ltm", required=False)))
+    rules += [(c, P.double_fails_sql(c)) for c in COORDINATES]
     return rules
 
 
-def _star_rules() -> list[tuple[str, Column]]:
-    """(column, failure condition) pairs of the relational loader."""
-    rules = [(c, P.long_fails(c)) for c in STRICT_COUNTS]
-    rules.append(("number_of_reviews_ltm", P.long_fails("number_of_reviews_ltm")))
-    rules.append(("host_id", P.int_fails("host_id")))
-    rules += [(c, P.double_fails(c)) for c in COORDINATES]
+def _star_rules() -> list[tuple[str, str]]:
+    """(column, SQL failure condition) pairs of the relational loader."""
+    rules = [(c, P.long_fails_sql(c)) for c in STRICT_COUNTS]
+    rules.append(("number_of_reviews_ltm", P.long_fails_sql("number_of_reviews_ltm")))
+    rules.append(("host_id", P.int_fails_sql("host_id")))
+    rules += [(c, P.double_fails_sql(c)) for c in COORDINATES]
     return rules
 
 
-def document_failures() -> list[tuple[str, Column]]:
+def document_failures() -> list[tuple[str, str]]:
     """Columns the document loader casts strictly, with their failure tests."""
     return _document_rules()
 
 
-def row_is_valid(rules: list[tuple[str, Column]]) -> Column:
+def star_failures() -> list[tuple[str, str]]:
+    """Columns the relational loader casts strictly, with their failure tests."""
+    return _star_rules()
+
+
+def row_is_valid(rules: list[tuple[str, str]]) -> Column:
     """True when no strict cast of the row fails."""
-    bad = F.lit(False)
-    for _, failed in rules:
-        bad = bad | failed
-    return ~bad
+    return F.expr("NOT (" + " OR ".join(test for _, test in rules) + ")")
 
 
-def first_failure(rules: list[tuple[str, Column]]) -> Column:
+def first_failure(rules: list[tuple[str, str]]) -> Column:
     """Name of the first column whose strict cast fails, NULL if none."""
-    expr = None
-    for name, failed in rules:
-        expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
-    return expr
+    branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in rules)
+    return F.expr(f"CASE {branches} END")
+
 
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _fail_fast(df: DataFrame, rules: list[tuple[str, Column]], job: str) -> DataFrame:
+
+def _fail_fast(df: DataFrame, rules: list[tuple[str, str]], job: str) -> DataFrame:
     """Keep every row, but raise naming the column on the first strict failure."""
-    check = None
-    for name, failed in rules:
-        message = F.concat(
-            F.lit(f"{job}: strict cast failed in column '{name}' (value "),
-            F.coalesce(F.concat(F.lit("'"), F.col(name), F.lit("'")), F.lit("missing")),
-            F.lit(", line_no "),
-            F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
-            F.lit(")"),
+    branches = []
+    for name, test in rules:
+        message = (
+            f"concat({_quote(f'{job}: strict cast failed in column {name} (value ')}, "
+            f"coalesce(concat('\\'', `{name}`, '\\''), 'missing'), ', line_no ', "
+            f"coalesce(cast(line_no AS STRING), '?'), ')')"
         )
-        branch = F.raise_error(message)
-        check = F.when(failed, branch) if check is None else check.when(failed, branch)
-    return df.where(check.otherwise(F.lit(True)))
+        branches.append(f"WHEN {test} THEN raise_error({message})")
+    return df.where(F.expr(f"CASE {' '.join(branches)} ELSE true END"))
 
 
 def _with_id_column(rows: DataFrame) -> DataFrame:
@@ -94,34 +95,27 @@ def _with_id_column(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def document_values(prefix: str = "") -> list[Column]:
-    """The 16 typed document-loader columns (without ``line_no``).
-
-    ``prefix`` reads the text fields from a struct or qualified name.
-    """
-
-    def c(name: str) -> Column:
-        return F.col(f"{prefix}{name}")
-
+def document_values() -> list[Column]:
+    """The 16 typed document-loader columns (without ``line_no``)."""
     return [
-        P.exact_long(c("id")).alias("id"),
-        P.text_value(c("name")).alias("name"),
-        P.text_value(c("host_name")).alias("host_name"),
-        P.text_value(c("neighbourhood")).alias("neighbourhood"),
-        P.strict_double(c("latitude")).alias("latitude"),
-        P.strict_double(c("longitude")).alias("longitude"),
-        P.text_value(c("room_type")).alias("room_type"),
-        P.lenient_double(c("price")).alias("price"),
-        P.exact_long(c("minimum_nights")).alias("minimum_nights"),
-        P.exact_long(c("number_of_reviews")).alias("number_of_reviews"),
-        F.coalesce(P.text_value(c("last_review")), F.lit("")).alias("last_review"),
-        F.coalesce(P.lenient_double(c("reviews_per_month")), F.lit(0.0)).alias("reviews_per_month"),
-        P.exact_long(c("calculated_host_listings_count")).alias("calculated_host_listings_count"),
-        P.exact_long(c("availability_365")).alias("availability_365"),
-        F.coalesce(P.exact_long(c("number_of_reviews_ltm")), F.lit(0).cast("long")).alias(
+        P.exact_long("id").alias("id"),
+        P.text_value("name").alias("name"),
+        P.text_value("host_name").alias("host_name"),
+        P.text_value("neighbourhood").alias("neighbourhood"),
+        P.strict_double("latitude").alias("latitude"),
+        P.strict_double("longitude").alias("longitude"),
+        P.text_value("room_type").alias("room_type"),
+        P.lenient_double("price").alias("price"),
+        P.exact_long("minimum_nights").alias("minimum_nights"),
+        P.exact_long("number_of_reviews").alias("number_of_reviews"),
+        F.coalesce(P.text_value("last_review"), F.lit("")).alias("last_review"),
+        F.coalesce(P.lenient_double("reviews_per_month"), F.lit(0.0)).alias("reviews_per_month"),
+        P.exact_long("calculated_host_listings_count").alias("calculated_host_listings_count"),
+        P.exact_long("availability_365").alias("availability_365"),
+        F.coalesce(P.exact_long("number_of_reviews_ltm"), F.lit(0).cast("long")).alias(
             "number_of_reviews_ltm"
         ),
-        P.text_value(c("city")).alias("city"),
+        P.text_value("city").alias("city"),
     ]
 
 

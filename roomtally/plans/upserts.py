@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import schemas
-from roomtally.operators.clean import _star_rules, first_failure, star_values
+from roomtally.operators.clean import first_failure, star_failures, star_values
 from roomtally.operators.keys import last_per_key
 from roomtally.plans import star as star_plan
 from roomtally.plans import updates as upd
@@ -50,7 +50,7 @@ def typed_updates(updates: DataFrame) -> DataFrame:
         "scraped_at",
         "landed_at",
         F.col("id").alias("_raw_id"),
-        first_failure(_star_rules()).alias("_failed_column"),
+        first_failure(star_failures()).alias("_failed_column"),
         *star_values(),
     )
 
