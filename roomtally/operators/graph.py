@@ -48,20 +48,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge points down to a node without outgoing edges."""
+    inner = edges.select(F.col("dst").alias("src")).join(edges.select("src"), "src", "left_semi")
+    return inner.limit(1).count() == 0
+
+
 def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Map each node of ``edges`` (columns ``src``, ``dst``) to its component's smallest node.
 
     Returns ``node, component`` for every node that appears in an edge.
-    Stops when a round changes no edge; raises if ``max_rounds`` is hit.
+    Stops once the edges form stars: every edge points from a node to a
+    smaller node that has no edge of its own, which is then its component's
+    smallest node. Raises if ``max_rounds`` is hit.
     """
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     current = current.checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        if _is_star_forest(current):
             break
+        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     nodes = _symmetric(edges).select(F.col("src").alias("node")).distinct()

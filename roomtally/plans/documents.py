@@ -224,7 +224,7 @@ def document_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot line typed by the document loader's rules."""
-    return clean_for_documents(tables.listing_rows(spark, root))
+    return clean_for_documents(tables.listing_rows(spark, root, spread_out=True))
 
 
 def flagship_popular_neighbourhoods(spark: SparkSession, root: str, min_price: float = 300.0) -> DataFrame:
@@ -233,7 +233,9 @@ def flagship_popular_neighbourhoods(spark: SparkSession, root: str, min_price: f
     Clean (failing on strict casts), nest, filter, group: one scan, one
     partial aggregate, one shuffle on the group keys, one sort.
     """
-    docs = nest(clean_for_documents(tables.listing_rows(spark, root), job="flagship_popular_neighbourhoods"))
+    docs = nest(
+        clean_for_documents(tables.listing_rows(spark, root, spread_out=True), job="flagship_popular_neighbourhoods")
+    )
     return popular_neighbourhoods(docs, min_price)
 
 

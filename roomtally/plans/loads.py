@@ -88,7 +88,7 @@ def document_store(spark: SparkSession, root: str, folder: str) -> Store:
 def load_documents(spark: SparkSession, root: str) -> DataFrame:
     """Load the snapshot into a collection holding the stored documents."""
     store = document_store(spark, root, job_folder(spark, "load_documents"))
-    return load_documents_into(tables.listing_rows(spark, root), store, run_id=f"snapshot {root}")
+    return load_documents_into(tables.listing_rows(spark, root, spread_out=True), store, run_id=f"snapshot {root}")
 
 
 # ------------------------------------------------------------------- star
@@ -99,28 +99,44 @@ class StarIntegrityError(RuntimeError):
 
 
 def _check_star(new: dict[str, DataFrame], current: dict[str, DataFrame]) -> None:
-    """Fail when the staged load would break a key or a reference."""
+    """Fail when the staged load would break a key or a reference.
+
+    All checks run as one job: duplicate new keys, keys already in the fact
+    table, and fact references missing from their dimensions.
+    """
     fact = new["accommodation"]
-    dup_new = fact.groupBy("accommodation_id").count().where("count > 1").select("accommodation_id")
-    dup_old = fact.select("accommodation_id").join(
+
+    def labelled(df: DataFrame, kind: str, value: str) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), F.col(value).cast("string").alias("value"))
+
+    repeated = fact.groupBy("accommodation_id").count().where("count > 1")
+    present = fact.select("accommodation_id").join(
         current["accommodation"].select("accommodation_id"), "accommodation_id", "left_semi"
     )
     hosts = current["host"].select("host_id").unionByName(new["host"].select("host_id"))
-    orphans = (
-        fact.select("host_id").distinct().join(hosts, "host_id", "left_anti").select(F.lit("host_id").alias("c"))
-    )
-    for key in ("location_id", "review_id"):
-        dim = new["location" if key == "location_id" else "reviews"].select(key)
-        orphans = orphans.unionByName(
-            fact.select(key).distinct().join(dim, key, "left_anti").select(F.lit(key).alias("c"))
+    violations = (
+        labelled(repeated, "repeated accommodation_id", "accommodation_id")
+        .unionByName(labelled(present, "accommodation_id already loaded", "accommodation_id"))
+        .unionByName(labelled(fact.select("host_id").distinct().join(hosts, "host_id", "left_anti"), "missing host_id", "host_id"))
+        .unionByName(
+            labelled(
+                fact.select("location_id").distinct().join(new["location"].select("location_id"), "location_id", "left_anti"),
+                "missing location_id",
+                "location_id",
+            )
+        )
+        .unionByName(
+            labelled(
+                fact.select("review_id").distinct().join(new["reviews"].select("review_id"), "review_id", "left_anti"),
+                "missing review_id",
+                "review_id",
+            )
         )
-    dups = dup_new.unionByName(dup_old).limit(5).collect()
-    if dups:
-        ids = ", ".join(r.accommodation_id for r in dups)
-        raise StarIntegrityError(f"load_star: accommodation_id already present or repeated: {ids}")
-    bad = orphans.limit(1).collect()
-    if bad:
-        raise StarIntegrityError(f"load_star: fact rows reference a missing {bad[0].c}")
+    )
+    found = violations.limit(5).collect()
+    if found:
+        detail = "; ".join(f"{r.kind} {r.value}" for r in found)
+        raise StarIntegrityError(f"load_star: nothing published: {detail}")
 
 
 def load_star_into(rows: DataFrame, store: Store, run_id: str) -> DataFrame:
@@ -173,7 +189,7 @@ def star_store(spark: SparkSession, root: str, folder: str) -> Store:
 def load_star(spark: SparkSession, root: str) -> DataFrame:
     """Load the snapshot into a star holding the stored star tables."""
     store = star_store(spark, root, job_folder(spark, "load_star"))
-    return load_star_into(tables.listing_rows(spark, root), store, run_id=f"snapshot {root}")
+    return load_star_into(tables.listing_rows(spark, root, spread_out=True), store, run_id=f"snapshot {root}")
 
 
 # ---------------------------------------------------------------- updates
@@ -213,7 +229,10 @@ def apply_updates_to_documents(spark: SparkSession, root: str) -> DataFrame:
     """The collection after applying every update extract to the snapshot."""
     store = Store(spark, job_folder(spark, "apply_updates_to_documents"))
     return apply_updates_into(
-        tables.listing_rows(spark, root), tables.listing_updates(spark, root), store, run_id=f"updates {root}"
+        tables.listing_rows(spark, root, spread_out=True),
+        tables.listing_updates(spark, root, spread_out=True),
+        store,
+        run_id=f"updates {root}",
     )
 
 

@@ -86,7 +86,7 @@ def log_rmse(predictions: DataFrame) -> float:
 
 def price_model(spark: SparkSession, root: str) -> DataFrame:
     """Train on the snapshot and return held-out lines with predicted prices."""
-    frame = training_frame(clean_for_documents(tables.listing_rows(spark, root), job="price_model"))
+    frame = training_frame(clean_for_documents(tables.listing_rows(spark, root, spread_out=True), job="price_model"))
     frame = frame.checkpoint()
     model = train(frame)
     return held_out_predictions(frame, model).drop("_label", "_pred")

@@ -206,23 +206,23 @@ def diff(snapshot: DataFrame, current: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
-def _updates(spark: SparkSession, root: str) -> DataFrame:
-    return tables.listing_updates(spark, root)
+def _updates(spark: SparkSession, root: str, spread_out: bool = False) -> DataFrame:
+    return tables.listing_updates(spark, root, spread_out)
 
 
 def latest_listing_state(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid observation per listing."""
-    return latest_state(_updates(spark, root))
+    return latest_state(_updates(spark, root, spread_out=True))
 
 
 def listing_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals per listing."""
-    return history(_updates(spark, root))
+    return history(_updates(spark, root, spread_out=True))
 
 
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Price changes across successive observations."""
-    return price_changes(_updates(spark, root))
+    return price_changes(_updates(spark, root, spread_out=True))
 
 
 def late_arrivals(spark: SparkSession, root: str, max_delay_seconds: int = 86_400) -> DataFrame:
@@ -247,8 +247,8 @@ def approx_daily_active_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """New, changed, unchanged and not re-observed listings."""
-    snap = snapshot_state(tables.listing_rows(spark, root), job="snapshot_diff")
-    return diff(snap, latest_state(_updates(spark, root)))
+    snap = snapshot_state(tables.listing_rows(spark, root, spread_out=True), job="snapshot_diff")
+    return diff(snap, latest_state(_updates(spark, root, spread_out=True)))
 
 
 # ------------------------------------------------------- reference SQL

@@ -114,4 +114,4 @@ def upsert_into(updates: DataFrame, store: Store, run_id: str) -> DataFrame:
 def upsert_star_from_updates(spark: SparkSession, root: str) -> DataFrame:
     """The fact rows inserted or replaced by applying the update extracts to the stored star."""
     store = star_store(spark, root, job_folder(spark, "upsert_star_from_updates"))
-    return upsert_into(tables.listing_updates(spark, root), store, run_id=f"updates {root}")
+    return upsert_into(tables.listing_updates(spark, root, spread_out=True), store, run_id=f"updates {root}")

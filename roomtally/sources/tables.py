@@ -37,14 +37,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def listing_rows(spark: SparkSession, root: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    Parquet cannot split a row group, so a small extract written as one
+    large row group is read by one task. Jobs that do heavy per-row work
+    (typing every field) spread such a scan round-robin first. A large input
+    already has at least one split per core and passes unchanged, so on a
+    cluster this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def listing_rows(spark: SparkSession, root: str, spread_out: bool = False) -> DataFrame:
     """The snapshot extract, every listing field as text."""
-    return read_table(spark, root, "listing_rows")
+    df = read_table(spark, root, "listing_rows")
+    return spread(df) if spread_out else df
 
 
-def listing_updates(spark: SparkSession, root: str) -> DataFrame:
+def listing_updates(spark: SparkSession, root: str, spread_out: bool = False) -> DataFrame:
     """The later extracts, with their delivery columns."""
-    return read_table(spark, root, "listing_updates")
+    df = read_table(spark, root, "listing_updates")
+    return spread(df) if spread_out else df
 
 
 def listing_docs(spark: SparkSession, root: str) -> DataFrame:

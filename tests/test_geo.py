@@ -54,18 +54,23 @@ def test_components_of_a_long_chain(spark):
     assert got[1000] == got[1001] == 1000
 
 
+def _unit(lat, lon):
+    la, lo = math.radians(lat), math.radians(lon)
+    return (math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la))
+
+
 def test_every_listing_sits_in_its_nearest_area(spark, small):
     out = G.location_clusters(spark, small, k=8).collect()
     centres = {}
     for r in out:
-        centres.setdefault(r.area_id, (r.area_latitude, r.area_longitude, r.area_listings))
-    assert sum(c[2] for c in centres.values()) == len(out)
-    wrong = 0
+        centres.setdefault(r.area_id, (_unit(r.area_latitude, r.area_longitude), r.area_listings))
+    assert sum(c[1] for c in centres.values()) == len(out)
     for r in out:
-        def dist(c):
-            dy = r.latitude - c[0]
-            dx = (r.longitude - c[1]) * math.cos(math.radians(r.latitude))
-            return dx * dx + dy * dy
-        best = min(centres, key=lambda a: dist(centres[a]))
-        wrong += dist(centres[best]) < dist(centres[r.area_id]) - 1e-6
-    assert wrong <= 0.02 * len(out)
+        p = _unit(r.latitude, r.longitude)
+
+        def dist(a):
+            c = centres[a][0]
+            return sum((p[i] - c[i]) ** 2 for i in range(3))
+
+        best = min(centres, key=dist)
+        assert dist(r.area_id) <= dist(best) * (1 + 1e-6) + 1e-12
