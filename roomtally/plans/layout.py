@@ -5,11 +5,11 @@ replaces the collection with one commit, so readers keep the old copy until
 the new one is complete.
 
 * Clustering by price: range partitioning on (missing-price flag, price),
-  then a sort within each partition. Each output file holds a price range
-  that touches its neighbours at most at an end, and Parquet min/max
-  statistics let a price filter skip the other files. Range partitioning
-  samples the data to cut balanced ranges, so one popular price cannot
-  make a task hold a third of the rows unless a single value does.
+  with ``_id`` as tie-breaker, then a sort within each partition. Each
+  output file holds a price range that touches its neighbours at most at an
+  end, and Parquet min/max statistics let a price filter skip the other
+  files. Range partitioning samples the data to cut balanced ranges, and
+  the tie-breaker splits even a single popular (or missing) price.
 * Partitioning by city: one folder per city. Rows are range-partitioned on
   (city, _id) first, so a city holding a third of all rows is written by
   many tasks instead of one, and each task writes to few cities.
@@ -39,8 +39,13 @@ def price_missing() -> F.Column:
 
 
 def clustered_by_price(docs: DataFrame, partitions: int) -> DataFrame:
-    """Documents range-partitioned and sorted by price; NULL and NaN last."""
-    keys = [price_missing().alias("_missing"), F.col("price")]
+    """Documents range-partitioned and sorted by price; NULL and NaN last.
+
+    ``_id`` breaks ties, so many documents with one price (or none) are cut
+    into several balanced ranges instead of landing in one task; a file's
+    price range then meets its neighbours' only at their ends.
+    """
+    keys = [price_missing().alias("_missing"), F.col("price"), F.col("_id")]
     return docs.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
 
 

@@ -179,13 +179,15 @@ def host_name_conflicts(rows: DataFrame) -> DataFrame:
     A missing name (NULL or a token) counts as one value: the distinct count
     runs over (missing flag, name) pairs.
     """
-    name = P.text_value("host_name")
+    per_name = rows.groupBy(
+        "host_id", P.is_missing("host_name").alias("_missing"), P.text_value("host_name").alias("_name")
+    ).agg(F.min("line_no").alias("_line"), F.count(F.lit(1)).alias("_n"))
     return (
-        rows.groupBy("host_id")
+        per_name.groupBy("host_id")
         .agg(
-            F.count_distinct(F.struct(P.is_missing("host_name").alias("m"), name.alias("v"))).alias("names"),
-            F.min_by(name, F.col("line_no")).alias("kept_name"),
-            F.count(F.lit(1)).alias("lines"),
+            F.count(F.lit(1)).alias("names"),
+            F.min_by("_name", F.col("_line")).alias("kept_name"),
+            F.sum("_n").cast("long").alias("lines"),
         )
         .where(F.col("names") >= 2)
     )

@@ -240,11 +240,16 @@ def to_documents(fact: DataFrame, host: DataFrame, location: DataFrame, reviews:
 def first_line_hosts(clean: DataFrame) -> DataFrame:
     """Per host id, name and stated count from the host's first line.
 
-    ``min_by`` is a partial aggregate: a host holding a large share of the
-    lines is reduced to one row per task before the shuffle.
+    Lines are first reduced to distinct (host, name, count) tuples with their
+    first line, a hash aggregate that a host holding a large share of the
+    lines passes as a few rows per task; the first tuple per host is then
+    picked from those.
     """
-    return clean.groupBy("host_id").agg(
-        F.min_by(F.struct("host_name", "calculated_host_listings_count"), F.col("line_no")).alias("_first")
+    tuples = clean.groupBy("host_id", "host_name", "calculated_host_listings_count").agg(
+        F.min("line_no").alias("_line")
+    )
+    return tuples.groupBy("host_id").agg(
+        F.min_by(F.struct("host_name", "calculated_host_listings_count"), F.col("_line")).alias("_first")
     ).select("host_id", "_first.host_name", "_first.calculated_host_listings_count")
 
 
