@@ -11,7 +11,6 @@ from roomtally.functions.parse import (
     is_missing,
     lenient_double,
     long_fails,
-    nan_to_null,
     strict_double,
     text_value,
     utc_day,
@@ -28,7 +27,6 @@ __all__ = [
     "is_missing",
     "lenient_double",
     "long_fails",
-    "nan_to_null",
     "strict_double",
     "text_value",
     "utc_day",

@@ -155,11 +155,6 @@ def double_fails(c: str, required: bool = False) -> Column:
     return F.expr(double_fails_sql(c, required))
 
 
-def nan_to_null(c: str) -> Column:
-    """NaN becomes NULL; other values pass."""
-    return F.expr(f"CASE WHEN NOT isnan({_name(c)}) THEN {_name(c)} END")
-
-
 def utc_day(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts

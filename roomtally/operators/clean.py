@@ -28,7 +28,6 @@ STRICT_COUNTS = (
 )
 # Coordinates: missing is allowed, junk fails.
 COORDINATES = ("latitude", "longitude")
-TEXT_COLUMNS = ("name", "host_name", "neighbourhood", "room_type", "city")
 
 
 def _document_rules() -> list[tuple[str, str]]:
@@ -119,27 +118,6 @@ def document_values() -> list[Column]:
     ]
 
 
-DOCUMENT_CLEAN_COLUMNS = [
-    "line_no",
-    "id",
-    "name",
-    "host_name",
-    "neighbourhood",
-    "latitude",
-    "longitude",
-    "room_type",
-    "price",
-    "minimum_nights",
-    "number_of_reviews",
-    "last_review",
-    "reviews_per_month",
-    "calculated_host_listings_count",
-    "availability_365",
-    "number_of_reviews_ltm",
-    "city",
-]
-
-
 def clean_for_documents(
     rows: DataFrame, job: str = "clean_for_documents", extra: list[Column] | None = None
 ) -> DataFrame:

@@ -17,8 +17,3 @@ def last_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFra
     w = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in order])
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
-
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The row of each key that comes first by ``order`` (ascending columns)."""
-    w = Window.partitionBy(*keys).orderBy(*[c.asc_nulls_last() for c in order])
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")

@@ -1,12 +1,10 @@
-"""Flat listing rows to nested documents and back."""
+"""Flat listing rows to nested documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.schemas import DOCUMENT_COLUMNS
-
 
 def document_columns(prefix: str = "") -> list[Column]:
     """The document shape of cleaned flat columns: six scalars, three structs.
@@ -47,7 +45,3 @@ def nest(clean: DataFrame) -> DataFrame:
     """Turn cleaned flat listing rows into nested documents."""
     return clean.select(*document_columns())
 
-
-def document_view(docs: DataFrame) -> DataFrame:
-    """Documents without the store's object id, in document column order."""
-    return docs.select(*DOCUMENT_COLUMNS)

@@ -8,7 +8,6 @@ temporary folder, which is what tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,11 +62,3 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     run = run_id or uuid.uuid4().hex
     return f"{checkpoint_root(spark)}/{job}/{run}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:") :].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
