@@ -50,6 +50,8 @@ class Store:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
         self._io = jvm.org.apache.commons.io.IOUtils
+        # Commit records never change once written, so each is parsed once.
+        self._seen: dict[str, Commit] = {}
 
     # ------------------------------------------------------------ log
 
@@ -61,18 +63,17 @@ class Store:
         log = self._Path(self._log_dir())
         if not self._fs.exists(log):
             return []
-        out = []
         for status in self._fs.listStatus(log):
             name = status.getPath().getName()
-            if not name.endswith(".json") or name.startswith("."):
+            if not name.endswith(".json") or name.startswith(".") or name in self._seen:
                 continue
             stream = self._fs.open(status.getPath())
             try:
                 record = json.loads(self._io.toString(stream, "UTF-8"))
             finally:
                 stream.close()
-            out.append(Commit(record["version"], record["run_id"], record["tables"], record.get("info", {})))
-        return sorted(out, key=lambda c: c.version)
+            self._seen[name] = Commit(record["version"], record["run_id"], record["tables"], record.get("info", {}))
+        return sorted(self._seen.values(), key=lambda c: c.version)
 
     def committed(self, run_id: str) -> Commit | None:
         """The commit of ``run_id``, if that run already published."""
@@ -120,7 +121,9 @@ class Store:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(tmp, final):
             raise RuntimeError(f"commit {version} of {self.root} lost a race with another writer")
-        return Commit(version, run_id, tables, info or {})
+        commit = Commit(version, run_id, tables, info or {})
+        self._seen[final.getName()] = commit
+        return commit
 
     # ---------------------------------------------------------- writes
 
