@@ -80,6 +80,43 @@ def popular_neighbourhoods(
     )
 
 
+def available(docs: DataFrame, fact: DataFrame) -> DataFrame:
+    """The available-listings answer of both models, listing by listing.
+
+    A listing missing its price is NULL or NaN in the documents and 0 in the
+    fact table; ``price_agrees`` counts that pair as agreeing, so only real
+    price differences show as false.
+    """
+    d = (
+        docs.where(F.col("availability_365") > 0)
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("doc_copies"), F.min_by("price", "_id").alias("doc_price"))
+    )
+    s = fact.where(F.col("availability_365") > 0).select(
+        F.col("accommodation_id").try_cast("decimal(38,0)").try_cast("long").alias("id"),
+        F.col("price").alias("star_price"),
+        F.lit(True).alias("_in_star"),
+    )
+    joined = d.join(s, "id", "full_outer")
+    copies = F.coalesce("doc_copies", F.lit(0)).cast("long")
+    in_star = F.coalesce("_in_star", F.lit(False))
+    doc_missing = F.col("doc_price").isNull() | F.isnan("doc_price")
+    agrees = F.when(
+        (copies > 0) & in_star,
+        (doc_missing & (F.col("star_price") == 0)) | (~doc_missing & (F.col("doc_price") == F.col("star_price"))),
+    )
+    status = F.when((copies > 0) & in_star, "both").when(copies > 0, "documents_only").otherwise("star_only")
+    return joined.select(
+        "id",
+        copies.alias("doc_copies"),
+        in_star.alias("in_star"),
+        "doc_price",
+        "star_price",
+        agrees.alias("price_agrees"),
+        status.alias("status"),
+    )
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -93,6 +130,11 @@ def reconcile_room_types(spark: SparkSession, root: str) -> DataFrame:
     return room_types(tables.listing_docs(spark, root), tables.read_table(spark, root, "star_accommodation"))
 
 
+def reconcile_available(spark: SparkSession, root: str) -> DataFrame:
+    """Available listings of the two models side by side, with their prices."""
+    return available(tables.listing_docs(spark, root), tables.read_table(spark, root, "star_accommodation"))
+
+
 def reconcile_popular_neighbourhoods(spark: SparkSession, root: str, min_price: float = 300.0) -> DataFrame:
     """Popular neighbourhoods of the two models side by side."""
     return popular_neighbourhoods(
@@ -134,3 +176,20 @@ SELECT coalesce(d.neighbourhood, s.neighbourhood) AS neighbourhood,
 FROM d FULL OUTER JOIN s ON d.neighbourhood IS NOT DISTINCT FROM s.neighbourhood
                         AND d.minimum_nights = s.minimum_nights
 """
+
+RECONCILE_AVAILABLE_SQL = """
+WITH d AS (SELECT id, doc_copies, price AS doc_price FROM (
+             SELECT id, price, count(*) OVER (PARTITION BY id) AS doc_copies,
+                    row_number() OVER (PARTITION BY id ORDER BY _id) AS rk
+             FROM listing_docs WHERE availability_365 > 0) WHERE rk = 1),
+s AS (SELECT TRY_CAST(accommodation_id AS BIGINT) AS id, price AS star_price
+      FROM star_accommodation WHERE availability_365 > 0)
+SELECT coalesce(d.id, s.id) AS id, coalesce(d.doc_copies, 0) AS doc_copies, s.id IS NOT NULL AS in_star,
+       d.doc_price, s.star_price,
+       CASE WHEN d.id IS NOT NULL AND s.id IS NOT NULL THEN
+         CASE WHEN d.doc_price IS NULL OR isnan(d.doc_price) THEN s.star_price = 0
+              ELSE d.doc_price = s.star_price END END AS price_agrees,
+       CASE WHEN d.id IS NOT NULL AND s.id IS NOT NULL THEN 'both'
+            WHEN d.id IS NOT NULL THEN 'documents_only' ELSE 'star_only' END AS status
+FROM d FULL OUTER JOIN s ON d.id = s.id
+"""

@@ -11,6 +11,7 @@ CASES = [
     (R.reconcile_listings, R.RECONCILE_LISTINGS_SQL),
     (R.reconcile_room_types, R.RECONCILE_ROOM_TYPES_SQL),
     (R.reconcile_popular_neighbourhoods, R.RECONCILE_POPULAR_NEIGHBOURHOODS_SQL),
+    (R.reconcile_available, R.RECONCILE_AVAILABLE_SQL),
 ]
 
 
