@@ -153,17 +153,15 @@ def load_star_into(rows: DataFrame, store: Store, run_id: str) -> DataFrame:
         )
         locations = star_plan.new_location_rows(clean, current["location"])
         reviews = star_plan.new_review_rows(clean, current["reviews"])
-        paths = {
-            "host": store.stage(attempt, "host", hosts),
-            "location": store.stage(attempt, "location", locations),
-            "reviews": store.stage(attempt, "reviews", reviews),
-        }
-        staged = {t: spark.read.schema(_STAR_SCHEMAS[t]).parquet(p) for t, p in paths.items()}
+        paths = store.stage_many(
+            attempt,
+            {"host": hosts, "location": locations, "reviews": reviews, REJECTS: star_plan.rejects(clean)},
+        )
+        staged = {t: spark.read.schema(_STAR_SCHEMAS[t]).parquet(paths[t]) for t in ("host", "location", "reviews")}
         fact = star_plan.resolve_fact(clean, staged["location"], staged["reviews"]).select(
             *[F.col(c).cast("long").alias(c) if c == "host_id" else F.col(c) for c in schemas.FACT_COLUMNS]
         )
         paths["accommodation"] = store.stage(attempt, "accommodation", fact)
-        paths[REJECTS] = store.stage(attempt, REJECTS, star_plan.rejects(clean))
         staged["accommodation"] = spark.read.schema(_STAR_SCHEMAS["accommodation"]).parquet(paths["accommodation"])
         _check_star(staged, current)
         done = store.commit(run_id, appends={t: [p] for t, p in paths.items()})
@@ -219,9 +217,10 @@ def apply_updates_into(rows: DataFrame, updates: DataFrame, store: Store, run_id
     done = store.committed(run_id)
     if done is None:
         attempt = store.new_attempt()
-        docs = store.stage(attempt, DOCUMENTS, merged_documents(rows, updates))
-        bad = store.stage(attempt, QUARANTINE, quarantine_rows(updates))
-        done = store.commit(run_id, replaces={DOCUMENTS: [docs]}, appends={QUARANTINE: [bad]})
+        paths = store.stage_many(
+            attempt, {DOCUMENTS: merged_documents(rows, updates), QUARANTINE: quarantine_rows(updates)}
+        )
+        done = store.commit(run_id, replaces={DOCUMENTS: [paths[DOCUMENTS]]}, appends={QUARANTINE: [paths[QUARANTINE]]})
     return store.spark.read.schema(schemas.DOCUMENT).parquet(*done.tables[DOCUMENTS]["paths"])
 
 

@@ -77,14 +77,30 @@ def upsert_into(updates: DataFrame, store: Store, run_id: str) -> DataFrame:
         firsts = accepted.groupBy("host_id").agg(
             F.min_by(F.struct("host_name", "calculated_host_listings_count"), _position()).alias("_h")
         )
-        hosts = firsts.join(current["host"].select("host_id"), firsts["host_id"].cast("long") == current["host"]["host_id"], "left_anti").select(
+        known = current["host"].select(F.col("host_id").alias("_known"))
+        hosts = firsts.join(known, firsts["host_id"].cast("long") == known["_known"], "left_anti").select(
             F.col("host_id").cast("long").alias("host_id"), "_h.host_name", "_h.calculated_host_listings_count"
         )
-        paths = {
-            "host": store.stage(attempt, "host", hosts),
-            "location": store.stage(attempt, "location", _keyed_rows(accepted, current["location"], "location_id", LOCATION_KEY)),
-            "reviews": store.stage(attempt, "reviews", _keyed_rows(accepted, current["reviews"], "review_id", REVIEW_KEY)),
-        }
+        rejects = latest.where(~star_plan.has_coordinates()).select(
+            "line_no", "accommodation_id", F.lit("missing coordinates").alias("reason")
+        )
+        bad = typed.where(F.col("_failed_column").isNotNull()).select(
+            "src_file",
+            "line_no",
+            "landed_at",
+            F.col("_raw_id").alias("id"),
+            F.col("_failed_column").alias("failed_column"),
+        )
+        paths = store.stage_many(
+            attempt,
+            {
+                "host": hosts,
+                "location": _keyed_rows(accepted, current["location"], "location_id", LOCATION_KEY),
+                "reviews": _keyed_rows(accepted, current["reviews"], "review_id", REVIEW_KEY),
+                REJECTS: rejects,
+                QUARANTINE: bad,
+            },
+        )
         locations = spark.read.schema(_STAR_SCHEMAS["location"]).parquet(paths["location"])
         reviews = spark.read.schema(_STAR_SCHEMAS["reviews"]).parquet(paths["reviews"])
         fact = star_plan.resolve_fact(accepted, locations, reviews).select(
@@ -94,14 +110,6 @@ def upsert_into(updates: DataFrame, store: Store, run_id: str) -> DataFrame:
         upserted = spark.read.schema(_STAR_SCHEMAS["accommodation"]).parquet(upserted_path)
         kept = current["accommodation"].join(upserted.select("accommodation_id"), "accommodation_id", "left_anti")
         paths_fact = store.stage(attempt, "accommodation", kept.unionByName(upserted))
-        rejects = latest.where(~star_plan.has_coordinates()).select(
-            "line_no", "accommodation_id", F.lit("missing coordinates").alias("reason")
-        )
-        bad = typed.where(F.col("_failed_column").isNotNull()).select(
-            "src_file", "line_no", "landed_at", F.col("_raw_id").alias("id"), F.col("_failed_column").alias("failed_column")
-        )
-        paths[REJECTS] = store.stage(attempt, REJECTS, rejects)
-        paths[QUARANTINE] = store.stage(attempt, QUARANTINE, bad)
         done = store.commit(
             run_id,
             appends={t: [p] for t, p in paths.items()},

@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,6 +144,16 @@ class Store:
         writer.parquet(path)
         return path
 
+    def stage_many(self, attempt: str, frames: dict[str, DataFrame]) -> dict[str, str]:
+        """Write independent frames as concurrent Spark jobs; returns their paths.
+
+        Each write is its own job; running them side by side keeps executors
+        busy while another job waits on its last tasks.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            futures = {name: pool.submit(self.stage, attempt, name, df) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def register(self, table: str, paths: list[str], run_id: str = "register") -> Commit:
         """Make existing Parquet data the current state of ``table``, without copying."""
         return self.commit(run_id, replaces={table: paths})
