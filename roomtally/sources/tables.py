@@ -46,8 +46,13 @@ def spread(df: DataFrame) -> DataFrame:
     already has at least one split per core and passes unchanged, so on a
     cluster this adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) leave the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 

@@ -291,7 +291,9 @@ _WINDOW_SCHEMA = T.StructType(
 )
 
 
-def city_counts_watermarked(stream: DataFrame, store: Store, checkpoint: str, lateness: str = "2 days") -> None:
+def city_counts_watermarked(
+    stream: DataFrame, store: Store, checkpoint: str, lateness: str = "2 days", rsd: float = 0.02
+) -> None:
     """Rows and approximate distinct listings per city and scrape day, with a lateness bound.
 
     A watermark on ``scraped_at`` lets Spark close a day once rows are
@@ -299,14 +301,16 @@ def city_counts_watermarked(stream: DataFrame, store: Store, checkpoint: str, la
     dropped. Updated counts of each batch are committed with the batch id;
     the table keeps the newest value per (city, day). The distinct count is
     a HyperLogLog++ sketch, the only distinct count a streaming aggregate
-    can keep mergeable in state.
+    can keep mergeable in state; ``rsd`` sets its relative error and its
+    size (the sketch of every open day is rewritten to the state store each
+    batch, so a finer sketch costs state I/O).
     """
     counts = (
         stream.withWatermark("scraped_at", lateness)
         .groupBy("city", F.window("scraped_at", "1 day").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("update_rows"),
-            F.approx_count_distinct("id", 0.01).cast("double").alias("listings_estimate"),
+            F.approx_count_distinct("id", rsd).cast("double").alias("listings_estimate"),
         )
         .select("city", P.utc_day(F.col("w.start")).alias("day"), "update_rows", "listings_estimate")
     )
