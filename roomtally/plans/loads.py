@@ -173,6 +173,28 @@ def load_star_into(rows: DataFrame, store: Store, run_id: str) -> DataFrame:
     )
 
 
+def load_report(store: Store, run_id: str) -> DataFrame:
+    """Rows each table received in the committed run ``run_id``.
+
+    Counts are read from the files the run published, in one job.
+    """
+    done = store.committed(run_id)
+    if done is None:
+        raise ValueError(f"run {run_id!r} has not been published to {store.root}")
+    spark = store.spark
+    counts = None
+    for table in (*STAR_TABLES, REJECTS):
+        if table not in done.tables:
+            continue
+        one = (
+            spark.read.parquet(*done.tables[table]["paths"])
+            .agg(F.count(F.lit(1)).alias("rows_added"))
+            .select(F.lit(table).alias("table_name"), "rows_added")
+        )
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
 def star_store(spark: SparkSession, root: str, folder: str) -> Store:
     """A star store in ``folder`` holding the star tables stored under ``root``."""
     store = Store(spark, folder)
@@ -190,6 +212,14 @@ def load_star(spark: SparkSession, root: str) -> DataFrame:
     return load_star_into(tables.listing_rows(spark, root, spread_out=True), store, run_id=f"snapshot {root}")
 
 
+def load_star_report(spark: SparkSession, root: str) -> DataFrame:
+    """Load the snapshot into the stored star and report the rows each table received."""
+    store = star_store(spark, root, job_folder(spark, "load_star_report"))
+    run_id = f"snapshot {root}"
+    load_star_into(tables.listing_rows(spark, root, spread_out=True), store, run_id=run_id)
+    return load_report(store, run_id)
+
+
 # ---------------------------------------------------------------- updates
 
 
@@ -270,3 +300,12 @@ SELECT {_NEST_SQL} FROM cur
 UNION ALL
 SELECT {_NEST_SQL} FROM snap WHERE id NOT IN (SELECT id FROM cur)
 """
+
+LOAD_STAR_REPORT_SQL = f"""
+WITH clean AS ({star_plan.CLEAN_FOR_STAR_SQL})
+SELECT 'host' AS table_name, (SELECT count(*) FROM ({star_plan.MERGE_NEW_HOSTS_SQL})) AS rows_added
+UNION ALL SELECT 'location', (SELECT count(*) FROM ({star_plan.BUILD_LOCATION_ROWS_SQL}))
+UNION ALL SELECT 'reviews', (SELECT count(*) FROM ({star_plan.BUILD_REVIEW_ROWS_SQL}))
+UNION ALL SELECT 'accommodation', (SELECT count(*) FROM clean WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+UNION ALL SELECT 'rejects', (SELECT count(*) FROM clean WHERE latitude IS NULL OR longitude IS NULL)
+"""

@@ -98,3 +98,9 @@ def test_store_replace_keeps_old_copy_until_commit(spark, small):
     attempt = store.new_attempt()
     store.stage(attempt, "t", spark.range(3).withColumnRenamed("id", "host_id"))
     assert store.paths("t") == [tables.table_path(small, "star_host")]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_load_star_report_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(L.load_star_report(spark, root), duck(root), L.LOAD_STAR_REPORT_SQL)
