@@ -1,0 +1 @@
+"""Reusable DataFrame transforms: typing, nesting, key picks, graph components."""

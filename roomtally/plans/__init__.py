@@ -1,0 +1 @@
+"""Jobs: each module holds DataFrame transforms and the (spark, root) jobs built on them."""

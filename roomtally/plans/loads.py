@@ -33,7 +33,7 @@ QUARANTINE = "quarantine"
 STAR_TABLES = ("host", "location", "reviews", "accommodation")
 REJECTS = "rejects"
 
-_STAR_SCHEMAS = {
+STAR_SCHEMAS = {
     "host": schemas.STAR_HOST,
     "location": schemas.STAR_LOCATION,
     "reviews": schemas.STAR_REVIEWS,
@@ -144,7 +144,7 @@ def load_star_into(rows: DataFrame, store: Store, run_id: str) -> DataFrame:
     spark = store.spark
     done = store.committed(run_id)
     if done is None:
-        current = {t: store.read(t, _STAR_SCHEMAS[t]) for t in STAR_TABLES}
+        current = {t: store.read(t, STAR_SCHEMAS[t]) for t in STAR_TABLES}
         attempt = store.new_attempt()
         staged_path = store.stage(attempt, "_clean", clean_for_star(rows, job="load_star"))
         clean = spark.read.parquet(staged_path)
@@ -157,12 +157,12 @@ def load_star_into(rows: DataFrame, store: Store, run_id: str) -> DataFrame:
             attempt,
             {"host": hosts, "location": locations, "reviews": reviews, REJECTS: star_plan.rejects(clean)},
         )
-        staged = {t: spark.read.schema(_STAR_SCHEMAS[t]).parquet(paths[t]) for t in ("host", "location", "reviews")}
+        staged = {t: spark.read.schema(STAR_SCHEMAS[t]).parquet(paths[t]) for t in ("host", "location", "reviews")}
         fact = star_plan.resolve_fact(clean, staged["location"], staged["reviews"]).select(
             *[F.col(c).cast("long").alias(c) if c == "host_id" else F.col(c) for c in schemas.FACT_COLUMNS]
         )
         paths["accommodation"] = store.stage(attempt, "accommodation", fact)
-        staged["accommodation"] = spark.read.schema(_STAR_SCHEMAS["accommodation"]).parquet(paths["accommodation"])
+        staged["accommodation"] = spark.read.schema(STAR_SCHEMAS["accommodation"]).parquet(paths["accommodation"])
         _check_star(staged, current)
         done = store.commit(run_id, appends={t: [p] for t, p in paths.items()})
     fact_paths = done.tables["accommodation"]["paths"]

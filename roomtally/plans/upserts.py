@@ -29,7 +29,7 @@ from roomtally.operators.clean import first_failure, star_failures, star_values
 from roomtally.operators.keys import last_per_key
 from roomtally.plans import star as star_plan
 from roomtally.plans import updates as upd
-from roomtally.plans.loads import REJECTS, STAR_TABLES, _STAR_SCHEMAS, star_store
+from roomtally.plans.loads import REJECTS, STAR_TABLES, STAR_SCHEMAS, star_store
 from roomtally.schemas import FACT_COLUMNS, LOCATION_KEY, REVIEW_KEY
 from roomtally.session import job_folder
 from roomtally.sources import tables
@@ -67,7 +67,7 @@ def upsert_into(updates: DataFrame, store: Store, run_id: str) -> DataFrame:
     spark = store.spark
     done = store.committed(run_id)
     if done is None:
-        current = {t: store.read(t, _STAR_SCHEMAS[t]) for t in STAR_TABLES}
+        current = {t: store.read(t, STAR_SCHEMAS[t]) for t in STAR_TABLES}
         attempt = store.new_attempt()
         typed_path = store.stage(attempt, "_typed", typed_updates(updates))
         typed = spark.read.parquet(typed_path)
@@ -101,13 +101,13 @@ def upsert_into(updates: DataFrame, store: Store, run_id: str) -> DataFrame:
                 QUARANTINE: bad,
             },
         )
-        locations = spark.read.schema(_STAR_SCHEMAS["location"]).parquet(paths["location"])
-        reviews = spark.read.schema(_STAR_SCHEMAS["reviews"]).parquet(paths["reviews"])
+        locations = spark.read.schema(STAR_SCHEMAS["location"]).parquet(paths["location"])
+        reviews = spark.read.schema(STAR_SCHEMAS["reviews"]).parquet(paths["reviews"])
         fact = star_plan.resolve_fact(accepted, locations, reviews).select(
             *[F.col(c).cast("long").alias(c) if c == "host_id" else F.col(c) for c in FACT_COLUMNS]
         )
         upserted_path = store.stage(attempt, "_upserted", fact)
-        upserted = spark.read.schema(_STAR_SCHEMAS["accommodation"]).parquet(upserted_path)
+        upserted = spark.read.schema(STAR_SCHEMAS["accommodation"]).parquet(upserted_path)
         kept = current["accommodation"].join(upserted.select("accommodation_id"), "accommodation_id", "left_anti")
         paths_fact = store.stage(attempt, "accommodation", kept.unionByName(upserted))
         done = store.commit(

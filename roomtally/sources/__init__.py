@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV extracts and the committed store."""

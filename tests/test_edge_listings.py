@@ -55,7 +55,7 @@ def loaded(spark, rows):
     L.load_documents_into(rows, store, run_id="docs")
     L.load_star_into(rows, store, run_id="star")
     docs = store.read(L.DOCUMENTS, schemas.STORED_DOCUMENT)
-    star = {t: store.read(t, L._STAR_SCHEMAS[t]) for t in L.STAR_TABLES}
+    star = {t: store.read(t, L.STAR_SCHEMAS[t]) for t in L.STAR_TABLES}
     return store, docs, star
 
 
