@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -154,6 +155,31 @@ class Store:
             futures = {name: pool.submit(self.stage, attempt, name, df) for name, df in frames.items()}
             return {name: f.result() for name, f in futures.items()}
 
+    def compact(
+        self,
+        table: str,
+        schema: T.StructType,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        files: int | None = None,
+    ) -> Commit | None:
+        """Rewrite ``table``'s current files as fewer files, as one replacement.
+
+        ``fold`` may reduce the rows first (for example summing per-batch
+        increments); it must not change what the table means. Tables that
+        grow by one folder per micro-batch stay cheap to list and read.
+        Returns None when there is nothing to compact.
+        """
+        paths = self.paths(table)
+        if len(paths) <= 1:
+            return None
+        df = self.spark.read.schema(schema).parquet(*paths)
+        if fold is not None:
+            df = fold(df)
+        if files:
+            df = df.repartition(files)
+        attempt = self.new_attempt()
+        return self.commit(f"compact {table} {uuid.uuid4().hex}", replaces={table: [self.stage(attempt, table, df)]})
+
     def register(self, table: str, paths: list[str], run_id: str = "register") -> Commit:
         """Make existing Parquet data the current state of ``table``, without copying."""
         return self.commit(run_id, replaces={table: paths})

@@ -152,17 +152,27 @@ def daily_city_observations(stream: DataFrame, store: Store, checkpoint: str) ->
     _drain(stream.writeStream.foreachBatch(_per_batch(store, work)), checkpoint)
 
 
+def _sum_increments(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("city", "day").agg(
+        F.sum("update_rows").cast("long").alias("update_rows"),
+        F.sum("listings").cast("long").alias("listings"),
+        F.sum("late_rows").cast("long").alias("late_rows"),
+    )
+
+
 def daily_city_totals(store: Store) -> DataFrame:
     """The coverage table: committed increments summed per city and day."""
-    return (
-        store.read("deltas", _DELTA_SCHEMA)
-        .groupBy("city", "day")
-        .agg(
-            F.sum("update_rows").cast("long").alias("update_rows"),
-            F.sum("listings").cast("long").alias("listings"),
-            F.sum("late_rows").cast("long").alias("late_rows"),
-        )
-    )
+    return _sum_increments(store.read("deltas", _DELTA_SCHEMA))
+
+
+def compact_daily_city(store: Store) -> None:
+    """Fold the committed increments into one row per (city, day) and merge the key files.
+
+    Run between stream runs (not while the query is active); the answer of
+    :func:`daily_city_totals` does not change.
+    """
+    store.compact("deltas", _DELTA_SCHEMA, fold=_sum_increments)
+    store.compact("keys", _KEY_SCHEMA)
 
 
 # ------------------------------------------------------- latest state

@@ -83,6 +83,10 @@ def test_daily_observations_stream(spark):
     work = _two_sittings(spark, lambda s, w: feeds.daily_city_observations(s, Store(spark, f"{w}/t"), f"{w}/cp"))
     got = spark_rows(feeds.daily_city_totals(Store(spark, f"{work}/t")))
     assert got == spark_rows(U.daily_observations(_all(spark)))
+    store = Store(spark, f"{work}/t")
+    feeds.compact_daily_city(store)
+    assert len(store.paths("deltas")) == 1 and len(store.paths("keys")) == 1
+    assert spark_rows(feeds.daily_city_totals(store)) == got
 
 
 def test_documents_stream_and_quarantine(spark):
