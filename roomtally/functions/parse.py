@@ -87,13 +87,17 @@ def double_sql(c: str) -> str:
 
 
 def long_fails_sql(c: str, required: bool = True) -> str:
-    bad = f"(NOT {missing_sql(c)} AND {exact_long_sql(c)} IS NULL)"
-    return f"({bad} OR {missing_sql(c)})" if required else bad
+    # Every missing token fails the exact cast too, so a required value
+    # fails exactly when the cast gives NULL.
+    if required:
+        return f"({exact_long_sql(c)} IS NULL)"
+    return f"(NOT {missing_sql(c)} AND {exact_long_sql(c)} IS NULL)"
 
 
 def int_fails_sql(c: str, required: bool = True) -> str:
-    bad = f"(NOT {missing_sql(c)} AND try_cast({exact_long_sql(c)} AS INT) IS NULL)"
-    return f"({bad} OR {missing_sql(c)})" if required else bad
+    if required:
+        return f"(try_cast({exact_long_sql(c)} AS INT) IS NULL)"
+    return f"(NOT {missing_sql(c)} AND try_cast({exact_long_sql(c)} AS INT) IS NULL)"
 
 
 def double_fails_sql(c: str, required: bool = False) -> str:
