@@ -102,3 +102,42 @@ def test_restart_without_new_files_adds_nothing(spark):
     before = len(Store(spark, f"{work}/t").commits())
     feeds.documents_from_updates(feeds.update_stream(spark, f"{work}/landing/*"), Store(spark, f"{work}/t"), f"{work}/cp")
     assert len(Store(spark, f"{work}/t").commits()) == before
+
+
+def _city_counts(spark, lateness):
+    work = _two_sittings(
+        spark,
+        lambda s, w: feeds.city_counts_watermarked(s, Store(spark, f"{w}/t"), f"{w}/cp", lateness=lateness),
+    )
+    return {(r.city, r.day): (r.update_rows, r.listings_estimate) for r in
+            feeds.city_counts_table(Store(spark, f"{work}/t")).collect()}
+
+
+def test_watermarked_counts_with_a_generous_bound_are_exact(spark):
+    exact = {
+        (r.city, r.day): (r.update_rows, float(r.listings))
+        for r in U.daily_observations(_all(spark)).collect()
+    }
+    assert _city_counts(spark, "365 days") == exact
+
+
+def test_watermarked_counts_drop_rows_for_closed_days(spark):
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store = Store(spark, f"{work}/t")
+
+    def run():
+        feeds.city_counts_watermarked(
+            feeds.update_stream(spark, f"{work}/landing/*"), store, f"{work}/cp", lateness="1 hour"
+        )
+
+    _write(spark, f"{work}/landing/part-1", FIRST)
+    run()
+    _write(spark, f"{work}/landing/part-2", SECOND)
+    run()
+    # After the second file the watermark is past 2 April: a row scraped on
+    # 1 April that lands now belongs to a closed day and is dropped.
+    _write(spark, f"{work}/landing/part-3", [row("c.csv", 1, 1, 200, "20", "50", city="Latecity")])
+    run()
+    got = {(r.city, r.day): r.update_rows for r in feeds.city_counts_table(store).collect()}
+    assert not any(city == "Latecity" for city, _ in got)
+    assert got[("Arholnor", T0.date())] == 6
