@@ -27,6 +27,7 @@ from roomtally.operators.clean import (
     row_is_valid,
 )
 from roomtally.operators.keys import last_per_key
+from roomtally.operators.stats import lower_median
 from roomtally.schemas import LISTING_FIELDS
 from roomtally.sources import tables
 
@@ -179,6 +180,33 @@ def approx_daily_listings(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def daily_prices(updates: DataFrame) -> DataFrame:
+    """Per city and UTC scrape day: asked prices of each listing's last valid observation that day.
+
+    The median is the exact lower median, found over (city, day, price)
+    counts, so a busy day costs its distinct prices, not its rows.
+    """
+    kept = last_per_key(
+        valid_clean(updates).withColumn("day", P.utc_day("scraped_at")), ["id", "day"], observation_order()
+    )
+    stats = kept.groupBy("city", "day").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("price").alias("priced"),
+        F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    medians = (
+        lower_median(kept, ["city", "day"], "price", "median_price")
+        .withColumnRenamed("city", "_city")
+        .withColumnRenamed("day", "_day")
+    )
+    on = F.col("city").eqNullSafe(F.col("_city")) & (F.col("day") == F.col("_day"))
+    return stats.join(medians, on, "left").select(
+        "city", "day", "listings", "priced", "avg_price", "min_price", "max_price", "median_price"
+    )
+
+
 def snapshot_state(rows: DataFrame, job: str) -> DataFrame:
     """The snapshot typed by the document rules; a repeated id keeps its last line."""
     return last_per_key(clean_for_documents(rows, job=job), ["id"], [F.col("line_no")])
@@ -245,6 +273,11 @@ def approx_daily_active_listings(spark: SparkSession, root: str) -> DataFrame:
     return approx_daily_listings(_updates(spark, root))
 
 
+def city_daily_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Asked prices per city and scrape day in the update feed."""
+    return daily_prices(_updates(spark, root, spread_out=True))
+
+
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """New, changed, unchanged and not re-observed listings."""
     snap = snapshot_state(tables.listing_rows(spark, root, spread_out=True), job="snapshot_diff")
@@ -365,3 +398,18 @@ SELECT coalesce(s.id, c.id) AS id,
        s.price AS old_price, c.price AS new_price
 FROM snap s FULL OUTER JOIN cur c ON s.id = c.id
 """
+
+CITY_DAILY_PRICES_SQL = f"""
+WITH v AS (SELECT *, CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) AS day FROM ({VALID_UPDATES_SQL})),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, day
+        ORDER BY scraped_at DESC, landed_at DESC, src_file DESC, line_no DESC) AS rk FROM v) WHERE rk = 1),
+c AS (SELECT city, day, price, count(*) AS n FROM k WHERE price IS NOT NULL GROUP BY ALL),
+m AS (SELECT city, day, min(price) AS median_price FROM (
+        SELECT *, sum(n) OVER (PARTITION BY city, day ORDER BY price
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+               sum(n) OVER (PARTITION BY city, day) AS total FROM c)
+      WHERE cum * 2 >= total GROUP BY ALL),
+s AS (SELECT city, day, count(*) AS listings, count(price) AS priced, avg(price) AS avg_price,
+             min(price) AS min_price, max(price) AS max_price FROM k GROUP BY ALL)
+SELECT s.*, m.median_price FROM s LEFT JOIN m ON s.city IS NOT DISTINCT FROM m.city AND s.day = m.day
+"""

@@ -15,6 +15,7 @@ CASES = [
     (U.redelivered_lines, U.REDELIVERED_SQL),
     (U.daily_city_observations, U.DAILY_OBSERVATIONS_SQL),
     (U.snapshot_diff, U.SNAPSHOT_DIFF_SQL),
+    (U.city_daily_prices, U.CITY_DAILY_PRICES_SQL),
 ]
 
 
