@@ -81,40 +81,62 @@ def kept_observations(updates: DataFrame) -> DataFrame:
     )
 
 
-def history(updates: DataFrame) -> DataFrame:
-    """Validity intervals per listing: each observation holds until the next.
+def _bucketed(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Kept observations with their scrape-day bucket, and one row per (listing, bucket).
 
-    The window is partitioned by listing, so its size is one listing's
-    observations, never a city's or a host's.
+    Windows over a listing's observations run per (listing, day), so a
+    listing observed very often is spread over as many tasks as it has
+    days. The per-bucket table (first and last observation of each day)
+    is small and carries what crosses day boundaries.
     """
-    kept = kept_observations(updates)
-    w = Window.partitionBy("id").orderBy("scraped_at")
-    nxt = F.lead("scraped_at").over(w)
-    return kept.select(
+    rows = kept.withColumn("_day", P.utc_day("scraped_at"))
+    buckets = rows.groupBy("id", "_day").agg(
+        F.min("scraped_at").alias("_first_at"),
+        F.max_by("price", "scraped_at").alias("_last_price"),
+    )
+    across = Window.partitionBy("id").orderBy("_day")
+    buckets = buckets.select(
         "id",
-        F.col("scraped_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-        "price",
-        "availability_365",
-        "minimum_nights",
-        "number_of_reviews",
+        "_day",
+        F.lead("_first_at").over(across).alias("_next_first_at"),
+        F.lag("_last_price").over(across).alias("_prev_last_price"),
+        (F.row_number().over(across) > 1).alias("_has_prev_bucket"),
     )
+    return rows, buckets
 
 
-def price_changes(updates: DataFrame) -> DataFrame:
-    """Every change of a listing's price between successive observations."""
-    kept = kept_observations(updates)
-    w = Window.partitionBy("id").orderBy("scraped_at")
+def history(updates: DataFrame) -> DataFrame:
+    """Validity intervals per listing: each observation holds until the next."""
+    rows, buckets = _bucketed(kept_observations(updates))
+    within = Window.partitionBy("id", "_day").orderBy("scraped_at")
+    nxt = F.coalesce(F.lead("scraped_at").over(within), F.col("_next_first_at"))
     return (
-        kept.select(
+        rows.join(buckets, ["id", "_day"])
+        .withColumn("_next", nxt)
+        .select(
             "id",
-            "scraped_at",
+            F.col("scraped_at").alias("valid_from"),
+            F.col("_next").alias("valid_to"),
+            F.col("_next").isNull().alias("is_current"),
             "price",
-            F.lag("price").over(w).alias("old_price"),
-            F.row_number().over(w).alias("_seq"),
+            "availability_365",
+            "minimum_nights",
+            "number_of_reviews",
         )
-        .where((F.col("_seq") > 1) & ~F.col("price").eqNullSafe(F.col("old_price")))
+    )
+
+
+def price_changes(updates: DataFrame) -> DataFrame:
+    """Every change of a listing's price between successive observations."""
+    rows, buckets = _bucketed(kept_observations(updates))
+    within = Window.partitionBy("id", "_day").orderBy("scraped_at")
+    first_in_day = F.row_number().over(within) == 1
+    old = F.when(first_in_day, F.col("_prev_last_price")).otherwise(F.lag("price").over(within))
+    has_prev = ~first_in_day | F.col("_has_prev_bucket")
+    return (
+        rows.join(buckets, ["id", "_day"])
+        .select("id", "scraped_at", "price", old.alias("old_price"), has_prev.alias("_has_prev"))
+        .where(F.col("_has_prev") & ~F.col("price").eqNullSafe(F.col("old_price")))
         .select("id", F.col("scraped_at").alias("changed_at"), "old_price", F.col("price").alias("new_price"))
     )
 
