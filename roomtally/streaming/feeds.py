@@ -81,17 +81,42 @@ def late_arrivals(stream: DataFrame, sink: str, checkpoint: str, max_delay_secon
 # ---------------------------------------------------------- exact copies
 
 
-def drop_exact_duplicates(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "1 day") -> None:
+def drop_exact_duplicates(stream: DataFrame, store: Store, checkpoint: str) -> None:
     """Pass each distinct update row once; exact redeliveries are dropped.
 
-    Copies are equal in all 22 columns, ``landed_at`` included, so the
-    deduplication state can expire with a watermark on ``landed_at``: the
-    stream arrives in landing order, and a copy always lands with its
-    original. State stays bounded by the rows of the last ``lateness``.
+    Each micro-batch is first made distinct with a batch aggregate, so copies
+    collapse inside each task before any shuffle, however many there are.
+    The remaining rows are anti-joined (NULL equal to NULL) with the rows
+    already published whose ``landed_at`` lies in the batch's range: copies
+    share ``landed_at``, so older files are skipped by their Parquet
+    statistics. The batch commits under its id, so a replay adds nothing.
+    No lateness bound is needed.
     """
     cols = [f.name for f in schemas.LISTING_UPDATES.fields]
-    distinct = stream.withWatermark("landed_at", lateness).dropDuplicates(cols)
-    _drain(distinct.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+
+    def work(batch: DataFrame, batch_id: int, attempt: str) -> dict[str, list[str]]:
+        distinct = batch.dropDuplicates().cache()
+        lo, hi = distinct.select(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
+        if lo is None:
+            distinct.unpersist()
+            return {}
+        in_range = F.col("landed_at").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
+        seen = store.read("rows", schemas.LISTING_UPDATES).where(in_range)
+        on = None
+        for c in cols:
+            term = distinct[c].eqNullSafe(seen[c])
+            on = term if on is None else on & term
+        fresh = distinct.join(seen, on, "left_anti")
+        paths = {"rows": [store.stage(attempt, "rows", fresh)]}
+        distinct.unpersist()
+        return paths
+
+    _drain(stream.writeStream.foreachBatch(_per_batch(store, work)), checkpoint)
+
+
+def distinct_rows(store: Store) -> DataFrame:
+    """The rows passed so far, each distinct update row once."""
+    return store.read("rows", schemas.LISTING_UPDATES)
 
 
 # -------------------------------------------------- coverage, no lateness

@@ -75,8 +75,19 @@ def test_late_arrivals_stream(spark):
 
 
 def test_drop_exact_duplicates_stream(spark):
-    work = _two_sittings(spark, lambda s, w: feeds.drop_exact_duplicates(s, f"{w}/sink", f"{w}/cp"))
-    assert spark_rows(spark.read.parquet(f"{work}/sink")) == spark_rows(_all(spark).distinct())
+    work = _two_sittings(spark, lambda s, w: feeds.drop_exact_duplicates(s, Store(spark, f"{w}/t"), f"{w}/cp"))
+    assert spark_rows(feeds.distinct_rows(Store(spark, f"{work}/t"))) == spark_rows(_all(spark).distinct())
+
+
+def test_copies_split_over_files_pass_once(spark):
+    # Made-up copies of one row landing in two separate files.
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store = Store(spark, f"{work}/t")
+    copy = row("a.csv", 9, 0, 1, "30", "100")
+    _write(spark, f"{work}/landing/part-1", [copy] * 50)
+    _write(spark, f"{work}/landing/part-2", [copy] * 50 + [row("a.csv", 9, 0, 2, "30", "100")])
+    feeds.drop_exact_duplicates(feeds.update_stream(spark, f"{work}/landing/*"), store, f"{work}/cp")
+    assert feeds.distinct_rows(store).count() == 2
 
 
 def test_daily_observations_stream(spark):
