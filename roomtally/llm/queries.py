@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.llm import chat, packing, token_counts, token_files, urls
+from roomtally.llm import chat, overlap, packing, similar, token_counts, token_files, urls
 from roomtally.llm.pieces import read_definition
 from roomtally.session import job_folder
 from roomtally.sources.tables import read_table
@@ -79,3 +79,25 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("replies", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = similar.group_similar(read_table(spark, root, "documents"), shingle=3, distance=2)
+    code = F.lower(F.lpad(F.hex("code"), 16, "0"))
+    return groups.select("doc_id", code.alias("fingerprint"), "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark, and of which items."""
+    found = overlap.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    found = found.withColumn("n_hit", overlap.hit_words(F.col("spans")))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        overlap.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
