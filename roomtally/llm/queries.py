@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.llm import chat, overlap, packing, similar, token_counts, token_files, urls
+from roomtally.llm import chat, disclosure, fingerprints, overlap, packing, quality, similar, token_counts, token_files, urls
 from roomtally.llm.pieces import read_definition
 from roomtally.session import job_folder
 from roomtally.sources.tables import read_table
@@ -101,3 +101,71 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         overlap.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, and words that disclose it.
+
+    ``base_sha256`` digests the spans of the patterns, ``spans`` lists all spans,
+    each as kind:start:end in characters.
+    """
+    found = disclosure.find_spans(read_table(spark, root, "documents"))
+
+    def listed(*kinds: str) -> Column:
+        names = F.array(*map(F.lit, disclosure.KINDS))
+        spans = F.array_sort(F.concat(*kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in disclosure.PATTERNS],
+        F.sha2(listed(*disclosure.PATTERNS), 256).alias("base_sha256"),
+        listed(*disclosure.KINDS).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is good, and whether it is accepted."""
+    docs = read_table(spark, root, "documents")
+    return quality.score_documents(docs, quality.train_scorer(docs, read_table(spark, root, "labels")))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The edited copy ends in the beginning of the next document instead of its own
+    last quarter. ``n_near`` is given for documents whose id is divisible by 50:
+    the other documents whose fingerprints are within three bits.
+    """
+    docs = fingerprints.with_next(read_table(spark, root, "documents"))
+    quarter = F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(
+        F.substring("text", F.lit(1), F.length("text") - quarter), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), quarter)
+    )
+    docs = docs.withColumn("edited", edited).select(
+        "doc_id",
+        "next_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.posexplode(F.array("text", "edited")).alias("version", "text"),
+    )
+    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    codes = fingerprints.simhash(docs, [*keys, "version"], "text").groupBy(*keys)
+    codes = codes.agg(*[F.max(F.when(F.col("version") == i, F.col("code"))).alias(n) for i, n in enumerate(("code", "edited"))])
+    codes = codes.checkpoint()
+
+    copies = codes.groupBy("code").agg(F.count("*").alias("copies"))
+    pairs = fingerprints.find_near(codes, codes.where("doc_id % 50 = 0")).join(copies.withColumnRenamed("code", "near"), "near")
+    near = pairs.groupBy("code").agg((F.sum("copies") - 1).alias("near"))
+    following = codes.select(F.col("doc_id").alias("next_id"), F.col("code").alias("next_code")).dropDuplicates(["next_id"])
+    text = lambda code: F.lower(F.lpad(F.hex(code), 16, "0"))
+    return codes.join(following, "next_id", "left").join(near, "code", "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        text("code").alias("fingerprint"),
+        text("edited").alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("code"), F.col("edited")).alias("near_edited"),
+        F.coalesce(fingerprints.likeness(F.col("code"), F.col("next_code")), F.lit(0.0)).alias("near_next"),
+        F.when(F.col("doc_id") % 50 == 0, F.col("near")).alias("n_near"),
+    )
