@@ -186,7 +186,8 @@ def group_similar(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataF
     """
     codes = fingerprints(docs, shingle).checkpoint()
     first = codes.groupBy("code").agg(F.min("doc_id").alias("first")).checkpoint()
-    linked = components(link_codes(first, distance))
+    # Components read the links again after every step, so the search is done once and kept.
+    linked = components(link_codes(first, distance).checkpoint())
     names = first.join(linked, F.col("code") == F.col("node"))
     smallest = names.groupBy("component").agg(F.min("first").alias("smallest"))
     moved = names.join(smallest, "component").select("code", "smallest")
