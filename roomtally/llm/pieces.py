@@ -87,15 +87,16 @@ def _encode_new(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
     """
     space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
     bare = [word.removeprefix(_JOINT) for word in words]
-    text = " ".join(bare)
+    # Only words of letters are normalised here, so that no white space among them can shift the others.
+    letters = [b for b in bare if b.isalpha()]
+    text = " ".join(letters)
     normal = (tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text).split(" ")
-    direct = [n.isalpha() and b.isalpha() for n, b in zip(normal, bare)] if len(normal) == len(bare) else [False] * len(bare)
-    whole = [b if word[:1] in (_JOINT, "\n") else " " + b for word, b, d in zip(words, bare, direct) if not d]
+    direct = {b: n for b, n in zip(letters, normal) if n.isalpha()} if len(normal) == len(letters) else {}
+    whole = [b if word[:1] in (_JOINT, "\n") else " " + b for word, b in zip(words, bare) if b not in direct]
     rest = iter(tokenizer.encode_batch_fast(whole, add_special_tokens=False))
     merge = tokenizer.model.tokenize
-    for i, word in enumerate(words):
-        if direct[i]:
-            n = normal[i]
+    for word, b in zip(words, bare):
+        if n := direct.get(b):
             written = n if n.isascii() else n.encode().decode("latin-1").translate(_BYTES)
             yield [token.id for token in merge(written if word[0] == _JOINT else space + written)]
         else:

@@ -171,7 +171,7 @@ def train_scorer(docs: DataFrame, labels: DataFrame | None = None, train_rows: i
     # A known label replaces the posterior, which then counts for less.
     sample = sample.join(known.where(sampled), "doc_id", "left").select("votes", "features", "bad")
     rows = sample.toArrow()
-    features = [row.values.to_numpy() for row in rows["features"]]
+    features = [row.values.to_numpy().astype(np.uint32) for row in rows["features"]]
     guessed = np.array([posterior.get(votes, 0.5) for votes in rows["votes"].to_pylist()])
     bad = rows["bad"].to_numpy().astype(float)
     trust = np.where(np.isnan(bad) & ~np.isnan(bad).all(), 0.1, 1.0)
