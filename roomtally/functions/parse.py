@@ -75,7 +75,9 @@ def missing_sql(c: str) -> str:
 
 
 def decimal_sql(c: str) -> str:
-    return f"(try_cast({_name(c)} AS {_EXACT}) IS NOT NULL)"
+    # Digits, signs, point and exponent only: no padding, suffixes or hexadecimal forms.
+    plain = f"translate({_name(c)}, '0123456789+-.eE', '') = ''"
+    return f"({plain} AND coalesce(abs(try_cast({_name(c)} AS DOUBLE)) < double('Infinity'), false))"
 
 
 def exact_long_sql(c: str) -> str:

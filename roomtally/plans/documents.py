@@ -224,7 +224,7 @@ def document_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot line typed by the document loader's rules."""
-    return clean_for_documents(tables.listing_rows(spark, root, spread_out=True))
+    return clean_for_documents(tables.listing_rows(spark, root))
 
 
 def flagship_popular_neighbourhoods(spark: SparkSession, root: str, min_price: float = 300.0) -> DataFrame:
@@ -234,7 +234,7 @@ def flagship_popular_neighbourhoods(spark: SparkSession, root: str, min_price: f
     partial aggregate, one shuffle on the group keys, one sort.
     """
     docs = nest(
-        clean_for_documents(tables.listing_rows(spark, root, spread_out=True), job="flagship_popular_neighbourhoods")
+        clean_for_documents(tables.listing_rows(spark, root), job="flagship_popular_neighbourhoods")
     )
     return popular_neighbourhoods(docs, min_price)
 

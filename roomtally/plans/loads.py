@@ -88,7 +88,7 @@ def document_store(spark: SparkSession, root: str, folder: str) -> Store:
 def load_documents(spark: SparkSession, root: str) -> DataFrame:
     """Load the snapshot into a collection holding the stored documents."""
     store = document_store(spark, root, job_folder(spark, "load_documents"))
-    return load_documents_into(tables.listing_rows(spark, root, spread_out=True), store, run_id=f"snapshot {root}")
+    return load_documents_into(tables.listing_rows(spark, root), store, run_id=f"snapshot {root}")
 
 
 # ------------------------------------------------------------------- star
@@ -209,14 +209,14 @@ def star_store(spark: SparkSession, root: str, folder: str) -> Store:
 def load_star(spark: SparkSession, root: str) -> DataFrame:
     """Load the snapshot into a star holding the stored star tables."""
     store = star_store(spark, root, job_folder(spark, "load_star"))
-    return load_star_into(tables.listing_rows(spark, root, spread_out=True), store, run_id=f"snapshot {root}")
+    return load_star_into(tables.listing_rows(spark, root), store, run_id=f"snapshot {root}")
 
 
 def load_star_report(spark: SparkSession, root: str) -> DataFrame:
     """Load the snapshot into the stored star and report the rows each table received."""
     store = star_store(spark, root, job_folder(spark, "load_star_report"))
     run_id = f"snapshot {root}"
-    load_star_into(tables.listing_rows(spark, root, spread_out=True), store, run_id=run_id)
+    load_star_into(tables.listing_rows(spark, root), store, run_id=run_id)
     return load_report(store, run_id)
 
 
@@ -246,20 +246,25 @@ def apply_updates_into(rows: DataFrame, updates: DataFrame, store: Store, run_id
     """Replace the collection in ``store`` by the merged one; quarantine invalid rows."""
     done = store.committed(run_id)
     if done is None:
-        attempt = store.new_attempt()
-        paths = store.stage_many(
-            attempt, {DOCUMENTS: merged_documents(rows, updates), QUARANTINE: quarantine_rows(updates)}
+        attempt, prefix = store.new_attempt(), _next_prefix(store)
+        docs = merged_documents(rows, updates).select(object_ids(prefix).alias("_id"), *schemas.DOCUMENT_COLUMNS)
+        paths = store.stage_many(attempt, {DOCUMENTS: docs, QUARANTINE: quarantine_rows(updates)})
+        done = store.commit(
+            run_id,
+            replaces={DOCUMENTS: [paths[DOCUMENTS]]},
+            appends={QUARANTINE: [paths[QUARANTINE]]},
+            info={"oid_prefix": prefix},
         )
-        done = store.commit(run_id, replaces={DOCUMENTS: [paths[DOCUMENTS]]}, appends={QUARANTINE: [paths[QUARANTINE]]})
-    return store.spark.read.schema(schemas.DOCUMENT).parquet(*done.tables[DOCUMENTS]["paths"])
+    stored = store.spark.read.schema(schemas.STORED_DOCUMENT).parquet(*done.tables[DOCUMENTS]["paths"])
+    return stored.select(*schemas.DOCUMENT_COLUMNS)
 
 
 def apply_updates_to_documents(spark: SparkSession, root: str) -> DataFrame:
     """The collection after applying every update extract to the snapshot."""
     store = Store(spark, job_folder(spark, "apply_updates_to_documents"))
     return apply_updates_into(
-        tables.listing_rows(spark, root, spread_out=True),
-        tables.listing_updates(spark, root, spread_out=True),
+        tables.listing_rows(spark, root),
+        tables.listing_updates(spark, root),
         store,
         run_id=f"updates {root}",
     )

@@ -306,12 +306,12 @@ def top_neighbourhoods_per_city(spark: SparkSession, root: str, k: int = 3) -> D
 
 def price_outliers_by_city(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
     """Lines priced far above their city's median."""
-    return price_outliers(clean_for_documents(tables.listing_rows(spark, root, spread_out=True), job="price_outliers_by_city"), factor)
+    return price_outliers(clean_for_documents(tables.listing_rows(spark, root), job="price_outliers_by_city"), factor)
 
 
 def long_stay_share_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Long-stay lines and median stay per city."""
-    return long_stay_share(clean_for_documents(tables.listing_rows(spark, root, spread_out=True), job="long_stay_share_by_city"))
+    return long_stay_share(clean_for_documents(tables.listing_rows(spark, root), job="long_stay_share_by_city"))
 
 
 def city_room_type_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +321,7 @@ def city_room_type_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def price_band_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Price bands per room type."""
-    return price_bands(clean_for_documents(tables.listing_rows(spark, root, spread_out=True), job="price_band_distribution"))
+    return price_bands(clean_for_documents(tables.listing_rows(spark, root), job="price_band_distribution"))
 
 
 def host_concentration_by_city(spark: SparkSession, root: str) -> DataFrame:
@@ -336,12 +336,12 @@ def neighbourhood_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbourhood_review_activity(spark: SparkSession, root: str) -> DataFrame:
     """Review activity per city and neighbourhood."""
-    return review_activity(clean_for_documents(tables.listing_rows(spark, root, spread_out=True), job="neighbourhood_review_activity"))
+    return review_activity(clean_for_documents(tables.listing_rows(spark, root), job="neighbourhood_review_activity"))
 
 
 def host_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Per-host portfolio of the snapshot."""
-    return portfolio(tables.listing_rows(spark, root, spread_out=True))
+    return portfolio(tables.listing_rows(spark, root))
 
 
 def snapshot_host_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +357,7 @@ def snapshot_vs_loaded_hosts(spark: SparkSession, root: str) -> DataFrame:
 def extract_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     """Fields of either extract that would fail a strict cast."""
     return cast_failures(
-        tables.listing_rows(spark, root, spread_out=True), tables.listing_updates(spark, root, spread_out=True)
+        tables.listing_rows(spark, root), tables.listing_updates(spark, root)
     )
 
 
@@ -368,7 +368,7 @@ def approx_distinct_hosts_by_city(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_price_quantiles_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile price per city."""
-    return approx_price_quantiles(clean_for_documents(tables.listing_rows(spark, root, spread_out=True), job="approx_price_quantiles_by_city"))
+    return approx_price_quantiles(clean_for_documents(tables.listing_rows(spark, root), job="approx_price_quantiles_by_city"))
 
 
 def sample_listings_per_city(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:

@@ -326,8 +326,8 @@ def resolve_fact(clean: DataFrame, locations: DataFrame, reviews: DataFrame) ->
 # ------------------------------------------------------------------ jobs
 
 
-def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return tables.star_tables(spark, root)
+def _star(spark: SparkSession, root: str) -> tables.StarTables:
+    return tables.StarTables(spark, root)
 
 
 def star_popular_neighbourhoods(spark: SparkSession, root: str, min_price: float = 300.0) -> DataFrame:
@@ -398,30 +398,30 @@ def star_to_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_star(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot line typed by the relational loader's rules."""
-    return clean_for_star(tables.listing_rows(spark, root, spread_out=True))
+    return clean_for_star(tables.listing_rows(spark, root))
 
 
 def merge_new_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Host rows a star load of the snapshot would insert."""
-    clean = clean_for_star(tables.listing_rows(spark, root, spread_out=True), job="merge_new_hosts")
+    clean = clean_for_star(tables.listing_rows(spark, root), job="merge_new_hosts")
     return new_hosts(clean, _star(spark, root)["host"])
 
 
 def build_location_rows(spark: SparkSession, root: str) -> DataFrame:
     """Location rows a star load of the snapshot would add."""
-    clean = clean_for_star(tables.listing_rows(spark, root, spread_out=True), job="build_location_rows")
+    clean = clean_for_star(tables.listing_rows(spark, root), job="build_location_rows")
     return new_location_rows(clean, _star(spark, root)["location"])
 
 
 def build_review_rows(spark: SparkSession, root: str) -> DataFrame:
     """Review-statistics rows a star load of the snapshot would add."""
-    clean = clean_for_star(tables.listing_rows(spark, root, spread_out=True), job="build_review_rows")
+    clean = clean_for_star(tables.listing_rows(spark, root), job="build_review_rows")
     return new_review_rows(clean, _star(spark, root)["reviews"])
 
 
 def star_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot lines a star load skips for missing coordinates."""
-    return rejects(clean_for_star(tables.listing_rows(spark, root, spread_out=True), job="star_rejects"))
+    return rejects(clean_for_star(tables.listing_rows(spark, root), job="star_rejects"))
 
 
 # ------------------------------------------------------- reference SQL

@@ -256,23 +256,23 @@ def diff(snapshot: DataFrame, current: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
-def _updates(spark: SparkSession, root: str, spread_out: bool = False) -> DataFrame:
-    return tables.listing_updates(spark, root, spread_out)
+def _updates(spark: SparkSession, root: str) -> DataFrame:
+    return tables.listing_updates(spark, root)
 
 
 def latest_listing_state(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid observation per listing."""
-    return latest_state(_updates(spark, root, spread_out=True))
+    return latest_state(_updates(spark, root))
 
 
 def listing_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals per listing."""
-    return history(_updates(spark, root, spread_out=True))
+    return history(_updates(spark, root))
 
 
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Price changes across successive observations."""
-    return price_changes(_updates(spark, root, spread_out=True))
+    return price_changes(_updates(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str, max_delay_seconds: int = 86_400) -> DataFrame:
@@ -297,13 +297,13 @@ def approx_daily_active_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def city_daily_prices(spark: SparkSession, root: str) -> DataFrame:
     """Asked prices per city and scrape day in the update feed."""
-    return daily_prices(_updates(spark, root, spread_out=True))
+    return daily_prices(_updates(spark, root))
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """New, changed, unchanged and not re-observed listings."""
-    snap = snapshot_state(tables.listing_rows(spark, root, spread_out=True), job="snapshot_diff")
-    return diff(snap, latest_state(_updates(spark, root, spread_out=True)))
+    snap = snapshot_state(tables.listing_rows(spark, root), job="snapshot_diff")
+    return diff(snap, latest_state(_updates(spark, root)))
 
 
 # ------------------------------------------------------- reference SQL

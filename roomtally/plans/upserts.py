@@ -74,7 +74,8 @@ def upsert_into(updates: DataFrame, store: Store, run_id: str) -> DataFrame:
         valid = typed.where(F.col("_failed_column").isNull())
         latest = last_per_key(valid, ["accommodation_id"], upd.observation_order())
         accepted = latest.where(star_plan.has_coordinates())
-        firsts = accepted.groupBy("host_id").agg(
+        # A host's first observation may be of a listing's earlier state.
+        firsts = valid.groupBy("host_id").agg(
             F.min_by(F.struct("host_name", "calculated_host_listings_count"), _position()).alias("_h")
         )
         known = current["host"].select(F.col("host_id").alias("_known"))
@@ -122,4 +123,4 @@ def upsert_into(updates: DataFrame, store: Store, run_id: str) -> DataFrame:
 def upsert_star_from_updates(spark: SparkSession, root: str) -> DataFrame:
     """The fact rows inserted or replaced by applying the update extracts to the stored star."""
     store = star_store(spark, root, job_folder(spark, "upsert_star_from_updates"))
-    return upsert_into(tables.listing_updates(spark, root, spread_out=True), store, run_id=f"updates {root}")
+    return upsert_into(tables.listing_updates(spark, root), store, run_id=f"updates {root}")

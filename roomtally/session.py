@@ -2,13 +2,11 @@
 
 Jobs that write (loads, rewrites, streams) put their output under the
 cluster's shared checkpoint folder, ``spark.checkpoint.dir``. The folder is
-read from the session; only a local session without one gets a fresh
-temporary folder, which is what tests use.
+read from the session; a session without one uses a folder in its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,19 +38,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    A local session without one gets a fresh temporary folder; a cluster
-    session without one is an error, because a machine-local folder would
-    not survive the loss of an executor.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder. A
+    session without one gets a folder under its warehouse, which executors share.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roomtally-"))
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/roomtally-work")
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 

@@ -17,6 +17,9 @@ give large extracts as many files.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,18 +42,33 @@ _OPTIONS = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, grouped by their header lines."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    lines = lines.select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"), "value")
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return [[unquote(file) for file in row.files] for row in groups.collect()]
+
+
 def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Listing records of the CSV files at ``path`` as text, with ``line_no`` and ``source_file``."""
-    raw = spark.read.options(**_OPTIONS).csv(path)
-    if "id" not in raw.columns and "accommodation_id" in raw.columns:
-        raw = raw.withColumnRenamed("accommodation_id", "id")
-    fields = [
-        F.col(f).cast("string").alias(f) if f in raw.columns else F.lit(None).cast(T.StringType()).alias(f)
-        for f in LISTING_FIELDS
-    ]
-    ordered = raw.select(
-        F.input_file_name().alias("source_file"), F.monotonically_increasing_id().alias("_pos"), *fields
-    )
+    """Listing records of the CSV files at ``path`` as text, with ``line_no`` and ``source_file``.
+
+    Files whose headers differ are read apart, each bound by its own header.
+    """
+    parts = []
+    for files in _files_by_header(spark, path) or [[path]]:
+        raw = spark.read.options(**_OPTIONS).csv(files)
+        if "id" not in raw.columns and "accommodation_id" in raw.columns:
+            raw = raw.withColumnRenamed("accommodation_id", "id")
+        fields = [
+            F.col(f).cast("string").alias(f) if f in raw.columns else F.lit(None).cast(T.StringType()).alias(f)
+            for f in LISTING_FIELDS
+        ]
+        parts.append(
+            raw.select(F.input_file_name().alias("source_file"), F.monotonically_increasing_id().alias("_pos"), *fields)
+        )
+    ordered = reduce(DataFrame.unionByName, parts)
     # A file is read by one task in record order; number records per file.
     w = Window.partitionBy("source_file").orderBy("_pos")
     return ordered.select(

@@ -37,36 +37,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    Parquet cannot split a row group, so a small extract written as one
-    large row group is read by one task. Jobs that do heavy per-row work
-    (typing every field) spread such a scan round-robin first. A large input
-    already has at least one split per core and passes unchanged, so on a
-    cluster this adds no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) leave the scan as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def listing_rows(spark: SparkSession, root: str, spread_out: bool = False) -> DataFrame:
+def listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot extract, every listing field as text."""
-    df = read_table(spark, root, "listing_rows")
-    return spread(df) if spread_out else df
+    return read_table(spark, root, "listing_rows")
 
 
-def listing_updates(spark: SparkSession, root: str, spread_out: bool = False) -> DataFrame:
+def listing_updates(spark: SparkSession, root: str) -> DataFrame:
     """The later extracts, with their delivery columns."""
-    df = read_table(spark, root, "listing_updates")
-    return spread(df) if spread_out else df
+    return read_table(spark, root, "listing_updates")
 
 
 def listing_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -74,9 +52,13 @@ def listing_docs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listing_docs")
 
 
-def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four star tables by their short names."""
-    return {
-        short: read_table(spark, root, f"star_{short}")
-        for short in ("accommodation", "host", "location", "reviews")
-    }
+class StarTables(dict[str, DataFrame]):
+    """The star tables under a root by their short names, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__()
+        self._source = spark, root
+
+    def __missing__(self, short: str) -> DataFrame:
+        self[short] = read_table(*self._source, f"star_{short}")
+        return self[short]

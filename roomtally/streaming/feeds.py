@@ -28,6 +28,7 @@ from roomtally.operators.clean import document_failures, document_values, first_
 from roomtally.operators.keys import last_per_key
 from roomtally.operators.nest import document_columns
 from roomtally.plans import updates as upd
+from roomtally.plans.loads import object_ids
 from roomtally.sources.store import Store
 
 DAY_MICROS = 86_400_000_000
@@ -293,12 +294,15 @@ def state_table(store: Store) -> DataFrame:
 def documents_from_updates(stream: DataFrame, store: Store, checkpoint: str) -> None:
     """Append one document per valid update row; quarantine the others.
 
-    Nothing is deduplicated: a row delivered twice gives two documents.
+    Nothing is deduplicated: a row delivered twice gives two documents. Object
+    ids take their prefix from the batch number, so they are unique across
+    batches and restarts, and lie above those of loads, which start with the time.
     """
 
     def work(batch: DataFrame, batch_id: int, attempt: str) -> dict[str, list[str]]:
         flagged = batch.withColumn("_failed_column", first_failure(document_failures())).cache()
-        docs = flagged.where(F.col("_failed_column").isNull()).select(*document_values()).select(*document_columns())
+        docs = flagged.where(F.col("_failed_column").isNull()).select(*document_values())
+        docs = docs.select(object_ids((1 << 31) + batch_id).alias("_id"), *document_columns())
         bad = flagged.where(F.col("_failed_column").isNotNull()).select(
             "src_file", "line_no", "landed_at", "id", F.col("_failed_column").alias("failed_column")
         )

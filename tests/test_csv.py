@@ -61,3 +61,12 @@ def test_round_trip_keeps_every_field(spark, odd):
     original = rows.select(*LISTING_FIELDS)
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_each_file_is_bound_by_its_own_header(spark):
+    """Two made-up files with different column orders; the second lacks the price."""
+    folder = _file("id,name,city,price\n1,one,Austin,95\n")
+    with open(os.path.join(folder, "second.csv"), "w", encoding="utf-8") as f:
+        f.write("city,id,name\nSeattle,2,two\n")
+    rows = read_listing_csv(spark, folder).orderBy("id").select("id", "name", "city", "price", "line_no").collect()
+    assert [tuple(r) for r in rows] == [("1", "one", "Austin", "95", 2), ("2", "two", "Seattle", None, 2)]

@@ -41,3 +41,9 @@ def test_text_is_kept_as_delivered(spark):
     assert _one(spark, ["West End ", "N/A", "", "nan", "Saint-Émile"], P.text_value("v")) == [
         "West End ", None, None, None, "Saint-Émile"
     ]
+
+
+def test_only_plain_finite_numbers_are_numbers(spark):
+    values = ["1e25", " 95 ", "95d", "0x1p3", "1e999", "-", "e5", "1.", None]
+    assert _one(spark, values, P.lenient_double("v")) == [1e25, None, None, None, None, None, None, 1.0, None]
+    assert _one(spark, values, P.is_decimal_text("v")) == [True, False, False, False, False, False, False, True, False]
