@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 _JOINT = "\x02"  # starts a word that had no space before it
 _SPACE = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}]"
-_KNOWN = 400_000  # words whose ids a Python worker keeps, about 70 MB
+_KNOWN = 300_000  # words whose ids a Python worker keeps, about 50 MB
 
 
 @lru_cache(maxsize=2)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roomtally.llm.pieces import encode_texts, load_tokenizer
 
-_ROWS = 2_000  # documents encoded together
+_ROWS = 1_000  # documents encoded together
 FILE_SCHEMA = "doc_id bigint, part int, first bigint, n_tokens bigint, ids array<int>"
 _OPTIONS = {
     "orc.create.index": "true",
