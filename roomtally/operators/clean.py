@@ -108,7 +108,7 @@ def document_values() -> list[Column]:
         P.exact_long("minimum_nights").alias("minimum_nights"),
         P.exact_long("number_of_reviews").alias("number_of_reviews"),
         F.coalesce(P.text_value("last_review"), F.lit("")).alias("last_review"),
-        F.coalesce(P.lenient_double("reviews_per_month"), F.lit(0.0)).alias("reviews_per_month"),
+        F.when(P.is_missing("reviews_per_month"), 0.0).otherwise(P.lenient_double("reviews_per_month")).alias("reviews_per_month"),
         P.exact_long("calculated_host_listings_count").alias("calculated_host_listings_count"),
         P.exact_long("availability_365").alias("availability_365"),
         F.coalesce(P.exact_long("number_of_reviews_ltm"), F.lit(0).cast("long")).alias(
@@ -125,7 +125,8 @@ def clean_for_documents(
 
     Missing prices stay NULL (never NaN); junk prices such as ``$95`` become
     NULL. Strict integer columns fail the job on a missing or unparseable
-    value; ``number_of_reviews_ltm`` and ``reviews_per_month`` default to 0;
+    value; ``number_of_reviews_ltm`` and ``reviews_per_month`` default to 0
+    when missing (a junk rate is NULL);
     a missing ``last_review`` becomes empty text. Text is kept as delivered.
     ``extra`` columns, computed from the raw fields, are kept after line_no.
     """
@@ -147,7 +148,7 @@ def star_values() -> list[Column]:
         F.coalesce(P.lenient_double("price"), F.lit(0.0)).alias("price"),
         P.exact_long("minimum_nights").alias("minimum_nights"),
         P.exact_long("number_of_reviews").alias("number_of_reviews"),
-        F.coalesce(P.lenient_double("reviews_per_month"), F.lit(0.0)).alias("reviews_per_month"),
+        F.when(P.is_missing("reviews_per_month"), 0.0).otherwise(P.lenient_double("reviews_per_month")).alias("reviews_per_month"),
         P.exact_long("calculated_host_listings_count").alias("calculated_host_listings_count"),
         P.exact_long("availability_365").alias("availability_365"),
         P.exact_long("number_of_reviews_ltm").alias("number_of_reviews_ltm"),
@@ -206,7 +207,7 @@ SELECT line_no,
   {_long_sql('minimum_nights')} AS minimum_nights,
   {_long_sql('number_of_reviews')} AS number_of_reviews,
   coalesce({_text_sql('last_review')}, '') AS last_review,
-  coalesce({_double_sql('reviews_per_month')}, 0.0) AS reviews_per_month,
+  CASE WHEN {_missing_sql('reviews_per_month')} THEN 0.0 ELSE {_double_sql('reviews_per_month')} END AS reviews_per_month,
   {_long_sql('calculated_host_listings_count')} AS calculated_host_listings_count,
   {_long_sql('availability_365')} AS availability_365,
   coalesce({_long_sql('number_of_reviews_ltm')}, 0) AS number_of_reviews_ltm,
@@ -227,7 +228,7 @@ SELECT line_no,
   coalesce({_double_sql('price')}, 0.0) AS price,
   {_long_sql('minimum_nights')} AS minimum_nights,
   {_long_sql('number_of_reviews')} AS number_of_reviews,
-  coalesce({_double_sql('reviews_per_month')}, 0.0) AS reviews_per_month,
+  CASE WHEN {_missing_sql('reviews_per_month')} THEN 0.0 ELSE {_double_sql('reviews_per_month')} END AS reviews_per_month,
   {_long_sql('calculated_host_listings_count')} AS calculated_host_listings_count,
   {_long_sql('availability_365')} AS availability_365,
   {_long_sql('number_of_reviews_ltm')} AS number_of_reviews_ltm,

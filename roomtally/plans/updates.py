@@ -256,10 +256,30 @@ def diff(snapshot: DataFrame, current: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 
+def missing_lines(updates: DataFrame) -> DataFrame:
+    """Runs of lines that never arrived between the first and last delivered line of each extract file.
+
+    Lines are made distinct first, so repeated deliveries cost nothing later.
+    """
+    order = Window.partitionBy("src_file").orderBy("line_no")
+    lines = updates.select("src_file", "line_no").distinct().withColumn("_next", F.lead("line_no").over(order))
+    return lines.where(F.col("_next") > F.col("line_no") + 1).select(
+        "src_file",
+        (F.col("line_no") + 1).alias("first_missing"),
+        (F.col("_next") - 1).alias("last_missing"),
+        (F.col("_next") - F.col("line_no") - 1).alias("missing_lines"),
+    )
+
+
 def _updates(spark: SparkSession, root: str) -> DataFrame:
     return tables.listing_updates(spark, root)
 
 
+def missing_extract_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of each extract file that never arrived, to be requested again."""
+    return missing_lines(_updates(spark, root))
+
+
 def latest_listing_state(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid observation per listing."""
     return latest_state(_updates(spark, root))
@@ -435,3 +455,10 @@ s AS (SELECT city, day, count(*) AS listings, count(price) AS priced, avg(price)
              min(price) AS min_price, max(price) AS max_price FROM k GROUP BY ALL)
 SELECT s.*, m.median_price FROM s LEFT JOIN m ON s.city IS NOT DISTINCT FROM m.city AND s.day = m.day
 """
+
+MISSING_LINES_SQL = """
+SELECT src_file, line_no + 1 AS first_missing, following - 1 AS last_missing, following - line_no - 1 AS missing_lines
+FROM (SELECT src_file, line_no, lead(line_no) OVER (PARTITION BY src_file ORDER BY line_no) AS following
+      FROM (SELECT DISTINCT src_file, line_no FROM listing_updates))
+WHERE following > line_no + 1
+"""

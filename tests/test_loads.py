@@ -104,3 +104,23 @@ def test_store_replace_keeps_old_copy_until_commit(spark, small):
 def test_load_star_report_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(L.load_star_report(spark, root), duck(root), L.LOAD_STAR_REPORT_SQL)
+
+
+def test_merged_documents_have_unique_object_ids(spark, small):
+    store = L.document_store(spark, small, fresh(spark))
+    L.apply_updates_into(tables.listing_rows(spark, small), tables.listing_updates(spark, small), store, run_id="u")
+    docs = store.read(L.DOCUMENTS, schemas.STORED_DOCUMENT)
+    assert docs.where("_id IS NULL").count() == 0
+    assert docs.select("_id").distinct().count() == docs.count()
+
+
+def test_object_ids_follow_the_order_of_the_extract(spark, small):
+    """Listing ids occur once in this extract, so they lead back from a document to its line."""
+    folder = fresh(spark)
+    store = Store(spark, folder)
+    rows = tables.listing_rows(spark, small)
+    L.load_documents_into(rows, store, run_id="r")
+    docs = store.read(L.DOCUMENTS, schemas.STORED_DOCUMENT)
+    lines = rows.select("line_no", F.col("id").cast("long").alias("id"))
+    numbers = [r.line_no for r in docs.join(lines, "id").orderBy("_id").select("line_no").collect()]
+    assert numbers == sorted(numbers)

@@ -16,6 +16,7 @@ CASES = [
     (U.daily_city_observations, U.DAILY_OBSERVATIONS_SQL),
     (U.snapshot_diff, U.SNAPSHOT_DIFF_SQL),
     (U.city_daily_prices, U.CITY_DAILY_PRICES_SQL),
+    (U.missing_extract_lines, U.MISSING_LINES_SQL),
 ]
 
 
@@ -49,3 +50,9 @@ def test_history_intervals_do_not_overlap(spark, odd):
         assert sum(r.is_current for r in obs) == 1
         for a, b in zip(obs, obs[1:]):
             assert a.valid_to == b.valid_from
+
+
+def test_missing_lines_are_runs_between_delivered_ones(spark):
+    lines = [("a", 3), ("a", 4), ("a", 4), ("a", 8), ("a", 10), ("b", 7), ("A", 1)]
+    found = U.missing_lines(spark.createDataFrame(lines, "src_file string, line_no bigint")).collect()
+    assert sorted(map(tuple, found)) == [("a", 5, 7, 3), ("a", 9, 9, 1)]

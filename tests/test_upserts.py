@@ -67,3 +67,24 @@ def test_upsert_restart_publishes_once(spark, small):
     versions = len(store.commits())
     b = Q.upsert_into(rows, store, run_id="same").count()
     assert a == b and len(store.commits()) == versions
+
+
+def test_new_host_keeps_the_name_of_its_first_observation(spark, small):
+    """A made-up host is renamed between two observations of its only listing."""
+    store = star_store(spark, small, tempfile.mkdtemp(dir="/tmp"))
+    row = tables.listing_updates(spark, small).where("id IS NOT NULL").limit(1).selectExpr(
+        "* EXCEPT (id, host_id, host_name, scraped_at, price, latitude, longitude, minimum_nights, number_of_reviews,"
+        " number_of_reviews_ltm, calculated_host_listings_count, availability_365, reviews_per_month)",
+        "'77' AS id", "'2000000001' AS host_id", "'1.5' AS latitude", "'2.5' AS longitude", "'2' AS minimum_nights",
+        "'9' AS number_of_reviews", "'4' AS number_of_reviews_ltm", "'1' AS calculated_host_listings_count",
+        "'30' AS availability_365", "'0.5' AS reviews_per_month",
+        "inline(array(struct('First' AS host_name, timestamp'2023-05-01' AS scraped_at, '80' AS price),"
+        " struct('Second' AS host_name, timestamp'2023-06-01' AS scraped_at, '90' AS price)))",
+    )
+    fact = Q.upsert_into(row, store, run_id="renamed").collect()
+    assert [(r.accommodation_id, r.price) for r in fact] == [("77", 90.0)]
+    host = store.read("host", schemas.STAR_HOST).where("host_id = 2000000001").collect()
+    assert [h.host_name for h in host] == ["First"]
+    place = store.read("location", schemas.STAR_LOCATION).where(f"location_id = {fact[0].location_id}").first()
+    review = store.read("reviews", schemas.STAR_REVIEWS).where(f"review_id = {fact[0].review_id}").first()
+    assert (place.latitude, place.longitude, review.number_of_reviews) == (1.5, 2.5, 9)
