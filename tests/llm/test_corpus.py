@@ -36,7 +36,7 @@ TEXTS = [
     "<|endoftext|> a  <|endoftext|>", "日本語 テスト", "▁a ▁", "a\x02b", PROSE, PROSE, PROSE + " More.", "word " * 3000,
     "Ring +1 (234) 567-8901 or write to jo@mail.example.com_x@y.org.", "4111 1111 1111 1111 at 10.0.0.255 not 10.0.0.256",
     "9" * 9000, "1 " * 5000,
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -114,12 +114,12 @@ def test_chat_examples_read_back(spark):
     turns = [
         (1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nno & &lt;| &amp;"), (1, 1, "assistant", "<|x <"), (1, 2, "user", None),
         (2, 1, "assistant", "b"), (2, 0, "assistant", "a"), (3, None, None, "only"),
-    ]
+    ]
     table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     examples = chat.read_examples(chat.format_examples(table)).orderBy("conv_id", "example").collect()
     assert [(e.conv_id, e.example, e.reply) for e in examples] == [
         (1, 1, "<|x <"), (1, 2, ""), (2, 0, "a"), (2, 1, "b"), (3, 0, ""),
-    ]
+    ]
     assert [tuple(t) for t in examples[1].turns] == [("user", turns[0][3]), ("assistant", "<|x <"), ("user", "")]
     digest = {row.conv_id: row for row in conversation_digests(table).collect()}[2]
     assert digest.loss_sha256 == hashlib.sha256(b"ab").hexdigest()
@@ -131,7 +131,7 @@ def test_longest_url_rule_wins(spark):
     cases = [
         ("http://x.A.net/en/1?q", "a.net/en/", "allow"), ("http://a.net/de", "net/", "block"), ("http://a.net", None, "allow"),
         ("http://ba.net/en/", "net/", "block"), ("http://b.org?x", "b.org", "block"), ("a.net/en/", None, "allow"), (None, None, "allow"),
-    ]
+    ]
     pages = spark.createDataFrame([(i, url) for i, (url, _, _) in enumerate(cases)], "page_id bigint, url string")
     found = urls.judge_pages(pages.unionAll(pages), rules).orderBy("page_id").collect()
     assert [(row.rule, row.verdict) for row in found[::2]] == [case[1:] for case in cases]
