@@ -34,19 +34,18 @@ NUMERIC = [
 
 
 def training_frame(clean: DataFrame, test_share: float = 0.2, seed: int = 5) -> DataFrame:
-    """Priced, located lines with features, target and a reproducible split."""
+    """Located lines with features, target and ``split``, the same on every run.
+
+    A line trains the model (``train``), is held out (``test``) or has no price
+    above 0 to learn from (``unpriced``).
+    """
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("line_no")), F.lit(1000)) / F.lit(1000.0)
     return (
-        clean.where(
-            F.col("price").isNotNull()
-            & (F.col("price") > 0)
-            & F.col("latitude").isNotNull()
-            & F.col("longitude").isNotNull()
-        )
+        clean.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .withColumn("_log_min_nights", F.log1p(F.col("minimum_nights").cast("double")))
         .withColumn("_log_reviews", F.log1p(F.col("number_of_reviews").cast("double")))
-        .withColumn("_label", F.log1p("price"))
-        .withColumn("split", F.when(draw < test_share, "test").otherwise("train"))
+        .withColumn("_label", F.log1p(F.when(F.col("price") > 0, F.col("price"))))
+        .withColumn("split", F.when(F.col("price") > 0, F.when(draw < test_share, "test").otherwise("train")).otherwise("unpriced"))
     )
 
 
@@ -71,22 +70,21 @@ def train(frame: DataFrame, **params) -> PipelineModel:
     return pipeline(**params).fit(frame.where(F.col("split") == "train"))
 
 
-def held_out_predictions(frame: DataFrame, model: PipelineModel) -> DataFrame:
-    """Predicted prices for the held-out lines."""
-    return (
-        model.transform(frame.where(F.col("split") == "test"))
-        .select("line_no", "id", "city", "room_type", "price", F.expm1("_pred").alias("predicted_price"), "_label", "_pred")
+def estimates(frame: DataFrame, model: PipelineModel) -> DataFrame:
+    """Predicted prices for all lines."""
+    return model.transform(frame).select(
+        "line_no", "id", "city", "room_type", "price", F.expm1("_pred").alias("predicted_price"), "split", "_label", "_pred"
     )
 
 
 def log_rmse(predictions: DataFrame) -> float:
-    """Root mean squared error of log(1 + price) on held-out lines."""
+    """Root mean squared error of log(1 + price)."""
     return RegressionEvaluator(labelCol="_label", predictionCol="_pred", metricName="rmse").evaluate(predictions)
 
 
 def price_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on the snapshot and return held-out lines with predicted prices."""
+    """Train on the snapshot and estimate the price of every line with coordinates, priced or not."""
     frame = training_frame(clean_for_documents(tables.listing_rows(spark, root), job="price_model"))
     frame = frame.checkpoint()
     model = train(frame)
-    return held_out_predictions(frame, model).drop("_label", "_pred")
+    return estimates(frame, model).drop("_label", "_pred")

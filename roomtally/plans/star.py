@@ -130,30 +130,18 @@ def integrity_report(fact: DataFrame, host: DataFrame, location: DataFrame, revi
 
 def duplicate_location_tuples(location: DataFrame, fact: DataFrame) -> DataFrame:
     """Location tuples stored under several ids, with the fact rows using them."""
-    key = list(LOCATION_KEY)
-    per_tuple = (
-        location.groupBy(*key)
+    uses = fact.groupBy("location_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        location.join(uses, "location_id", "left")
+        .groupBy(*LOCATION_KEY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("location_id").alias("min_location_id"),
             F.max("location_id").alias("max_location_id"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("fact_rows"),
         )
         .where(F.col("copies") >= 2)
     )
-    dup_ids = location.join(per_tuple.select(*key), _null_safe_on(location, per_tuple, key), "left_semi")
-    uses = fact.groupBy("location_id").agg(F.count(F.lit(1)).alias("n"))
-    fact_rows = (
-        dup_ids.join(uses, "location_id", "left")
-        .groupBy(*key)
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("fact_rows"))
-    )
-    return per_tuple.join(fact_rows, _null_safe_on(per_tuple, fact_rows, key), "left").select(
-        *[per_tuple[c] for c in key],
-        "copies",
-        "min_location_id",
-        "max_location_id",
-        F.coalesce(fact_rows["fact_rows"], F.lit(0)).cast("long").alias("fact_rows"),
-    )
 
 
 def host_count_drift(host: DataFrame, fact: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from roomtally.operators.clean import (
     row_is_valid,
 )
 from roomtally.operators.keys import last_per_key
-from roomtally.operators.stats import lower_median
+from roomtally.operators.stats import price_levels
 from roomtally.schemas import LISTING_FIELDS
 from roomtally.sources import tables
 
@@ -205,28 +205,14 @@ def approx_daily_listings(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
 def daily_prices(updates: DataFrame) -> DataFrame:
     """Per city and UTC scrape day: asked prices of each listing's last valid observation that day.
 
-    The median is the exact lower median, found over (city, day, price)
-    counts, so a busy day costs its distinct prices, not its rows.
+    All columns come from counts per (city, day, price), so a busy day costs
+    its distinct prices, not its rows.
     """
     kept = last_per_key(
         valid_clean(updates).withColumn("day", P.utc_day("scraped_at")), ["id", "day"], observation_order()
     )
-    stats = kept.groupBy("city", "day").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count("price").alias("priced"),
-        F.avg("price").alias("avg_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
-    medians = (
-        lower_median(kept, ["city", "day"], "price", "median_price")
-        .withColumnRenamed("city", "_city")
-        .withColumnRenamed("day", "_day")
-    )
-    on = F.col("city").eqNullSafe(F.col("_city")) & (F.col("day") == F.col("_day"))
-    return stats.join(medians, on, "left").select(
-        "city", "day", "listings", "priced", "avg_price", "min_price", "max_price", "median_price"
-    )
+    counts = kept.groupBy("city", "day", "price").agg(F.count("*").alias("listings"))
+    return price_levels(counts, ["city", "day"])
 
 
 def snapshot_state(rows: DataFrame, job: str) -> DataFrame:

@@ -32,9 +32,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.9g}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -50,8 +48,23 @@ def _norm(v):
     return v
 
 
+def _rounded(v):
+    """Text that sorts sums alike whatever order they were added in."""
+    if isinstance(v, tuple):
+        return str([_rounded(x) for x in v])
+    return f"{v:.9g}" if isinstance(v, float) else str(v)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), _rounded(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
@@ -68,4 +81,4 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs duckdb {w}"
+        assert _same(g, w), f"first difference: spark {g} vs duckdb {w}"

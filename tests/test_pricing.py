@@ -13,8 +13,12 @@ def test_model_beats_mean_on_held_out_lines(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     frame = M.training_frame(clean_for_documents(tables.listing_rows(spark, root))).cache()
     model = M.train(frame, max_iter=20)
-    preds = M.held_out_predictions(frame, model)
+    every = M.estimates(frame, model)
+    preds = every.where("split = 'test'")
     mean = frame.where("split = 'train'").agg(F.avg("_label")).first()[0]
     baseline = preds.select(F.sqrt(F.avg((F.col("_label") - F.lit(mean)) ** 2))).first()[0]
     assert M.log_rmse(preds) < 0.9 * baseline
     assert preds.count() == frame.where("split = 'test'").count()
+    located = clean_for_documents(tables.listing_rows(spark, root)).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    assert every.where("predicted_price IS NOT NULL").count() == located.count()
+    assert every.where("split = 'unpriced' AND price > 0").count() == 0
