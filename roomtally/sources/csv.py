@@ -77,8 +77,9 @@ def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_listing_csv(rows: DataFrame, path: str) -> None:
-    """Write listing rows as headed CSV in ``line_no`` order, one file per task.
+    """Write listing rows as headed CSV in ``line_no`` order, at most a million to a file.
 
+    One task reads a whole file, as its fields may hold line breaks.
     Empty text is written as ``""`` and NULL as an empty field, so reading
     the files back keeps the two apart.
     """
@@ -86,6 +87,7 @@ def write_listing_csv(rows: DataFrame, path: str) -> None:
         rows.sortWithinPartitions("line_no")
         .select(*LISTING_FIELDS)
         .write.mode("errorifexists")
+        .option("maxRecordsPerFile", 1_000_000)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

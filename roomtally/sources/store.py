@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _LOG = "_log"
+FILE_ROWS = 5_000_000  # most rows of one written file
 
 
 @dataclass
@@ -136,7 +137,7 @@ class Store:
     def stage(self, attempt: str, name: str, df: DataFrame, **options) -> str:
         """Write ``df`` into the attempt folder; readers do not see it yet."""
         path = f"{attempt}/{name}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", FILE_ROWS)
         partition_by = options.pop("partition_by", None)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
