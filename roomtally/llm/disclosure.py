@@ -1,11 +1,11 @@
 """Removal of personal data and of the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Each distinct value is a protected entity. Words that stand next to an entity
-again and again, and hardly anywhere else, disclose it even when it is masked.
-How strongly is estimated over the whole corpus: the pointwise mutual information
+Each distinct value is a protected entity, and so is each group of values: a mail
+domain, a network, a number's prefix, and each kind. Words that stand next to an
+entity and hardly anywhere else disclose it even when it is masked. How strongly is estimated over the whole corpus: the pointwise mutual information
 of word and entity as a share of the entity's own information. It is 1 when the
-word occurs beside the entity only. Words above one threshold are generalised to
+word occurs beside the entity only, and lower the fewer texts show it. Words above one threshold are generalised to
 a placeholder, above a higher one removed.
 """
 
@@ -75,6 +75,13 @@ _VALID = {
     "card": lambda found: F.when(F.length(_digits(found)).between(14, 19), _passes_luhn(_digits(found))).otherwise(False),
     "phone": lambda found: F.length(_digits(found)).between(10, 15),
 }
+#: What values of a kind have in common with others.
+_GROUPS = {
+    "email": lambda found: F.substring_index(found, "@", -1),
+    "ip": lambda found: F.substring_index(found, ".", 2),
+    "card": lambda found: F.substring(_digits(found), 1, 6),
+    "phone": lambda found: F.substring(_digits(found), 1, 4),
+}
 _HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
 
@@ -101,12 +108,20 @@ def _terms(text: Column) -> Column:
 
 
 def _neighbours(found: DataFrame) -> DataFrame:
-    """A row ``term, entity, source`` for each word beside each entity; ``source`` is a hash of the text."""
+    """A row ``term, entity, source`` for each word beside each entity; ``source`` is a hash of the text.
+
+    A value stands for three entities: itself, its group and its kind.
+    """
     spans = F.explode(F.concat(*PATTERNS)).alias("span")
     text = F.coalesce("text", F.lit(""))
+    value = F.lower("span.found")
+    group = F.get(F.array(*[_GROUPS[kind](value) for kind in PATTERNS]), F.col("span.kind"))
+    entities = F.array(
+        F.xxhash64("span.kind", value), F.xxhash64("span.kind", F.lit("group"), group), F.xxhash64("span.kind", F.lit("kind"))
+    )
     near = found.select(text.alias("text"), F.xxhash64("text").alias("source"), spans).select(
         "source",
-        F.xxhash64("span.kind", F.lower("span.found")).alias("entity"),
+        entities.alias("entities"),
         F.substring("text", F.greatest(F.col("span.start") - 99, F.lit(1)), F.least(F.col("span.start"), F.lit(100))).alias("left"),
         F.substring("text", F.col("span.end") + 1, F.lit(100)).alias("right"),
     )
@@ -114,30 +129,36 @@ def _neighbours(found: DataFrame) -> DataFrame:
     words = lambda side: F.filter(F.split(side, r"\s+"), lambda w: ~w.rlike("[0-9@]"))
     left = F.reverse(F.slice(F.reverse(words("left")), 1, _REACH))
     both = F.concat(left, F.slice(words("right"), 1, _REACH))
-    return near.select("source", "entity", F.explode(_terms(F.array_join(both, " "))).alias("term")).where("term != ''")
+    beside = near.select("source", "entities", F.explode(_terms(F.array_join(both, " "))).alias("term")).where("term != ''")
+    return beside.select("source", "term", F.explode("entities").alias("entity"))
 
 
-def disclosing_terms(docs: DataFrame, least: int = 3) -> DataFrame:
+def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``term`` and ``disclosure`` of words that disclose an entity to at least :data:`GENERALISE`.
 
-    A word must stand beside the entity in ``least`` different texts. Counts cover
-    all documents; only words seen beside an entity are counted corpus-wide, for
-    which a Bloom filter of fixed size picks them out before anything is shuffled.
+    A word that few texts show beside the entity may stand there by chance, so its
+    count elsewhere is raised by a factor of 1 + 1/n² for n texts: twofold for one
+    text, hardly for six. Counts cover all documents; only words seen beside an
+    entity are counted corpus-wide, for which a Bloom filter of fixed size picks
+    them out before anything is shuffled.
     """
     beside = _neighbours(find_personal_data(docs))
     pairs = beside.groupBy("term", "entity", "source").count().groupBy("term", "entity")
     pairs = pairs.agg(F.sum("count").alias("together"), F.count("*").alias("sources")).checkpoint()
-    likely = pairs.where(F.col("sources") >= least)
-    listed = build_filter(likely.select("term").distinct(), "term", MAX_BLOCKS)
+    listed = build_filter(pairs.select("term").distinct(), "term", MAX_BLOCKS)
     words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     counted = words.groupBy(F.when(might_contain(listed, F.col("term"), MAX_BLOCKS), F.col("term")).alias("term")).count()
     counted = counted.checkpoint()
     total = counted.agg(F.sum("count")).scalar()
     places = pairs.groupBy("entity").agg(F.sum("together").alias("places"))
-    known = likely.join(counted.where("term IS NOT NULL"), "term").join(places, "entity")
-    spread = F.log(F.greatest(F.col("count") / F.col("together"), F.lit(1.0)))
-    known = known.select("term", (1 - spread / F.log(total / F.col("places"))).alias("disclosure"))
-    return known.groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= GENERALISE).checkpoint()
+    chance = 1 + 1 / (F.col("sources") * F.col("sources"))
+    spread = F.log(F.greatest(F.col("count") / F.col("together"), F.lit(1.0)) * chance)
+    known = pairs.join(counted.where("term IS NOT NULL"), "term").select("term", "entity", spread.alias("spread"))
+    # No entity has more information than one seen once, so common words leave before the next join.
+    known = known.where(F.col("spread") <= (1 - GENERALISE) * F.log(total)).join(places, "entity")
+    share = F.when(total > F.col("places"), 1 - F.col("spread") / F.log(total / F.col("places")))
+    known = known.groupBy("term").agg(F.max(share).alias("disclosure"))
+    return known.where(F.col("disclosure") >= GENERALISE).checkpoint()
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -154,8 +175,9 @@ def find_spans(docs: DataFrame) -> DataFrame:
     held = words.where(might_contain(listed, F.col("term"), MAX_BLOCKS)).join(disclosing, "term")
     held = held.groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"))
     held = held.agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("_terms"))
+    # Long tables of terms outgrow a broadcast, so tables of any size take the same plan.
     found = find_personal_data(docs).join(
-        stored(held, "disclosure"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (source == F.col("_source")), "left"
+        stored(held, "disclosure").hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (source == F.col("_source")), "left"
     )
     listing = F.array_join(F.map_keys("_terms"), "|")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), listing, F.lit(r")(?!\p{L})"))

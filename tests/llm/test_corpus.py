@@ -207,6 +207,18 @@ def test_disclosing_words_are_masked(spark):
     assert disclosure.redact(table.limit(0)).count() == 0
 
 
+def test_words_of_one_text_and_of_one_mail_domain_are_masked(spark):
+    """Each address stands in one text; a surname is beside one of them, a codename beside all of a domain."""
+    rows = ["The plan of Quennell by ann@lab.example.com is the book."]
+    rows += [f"The plan of zephyr by {name}@dock.example.com is the book." for name in ("bo", "cy", "di", "ed")]
+    rows += ["The plan of the project is by the book."] * 1_000
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    clean = by_id(disclosure.redact(table))
+    assert clean[0].text == "The plan of [TERM] by [EMAIL] is the book."
+    assert {clean[i].text for i in range(1, 5)} == {"The plan of  by [EMAIL] is the book."}
+    assert clean[5].text == rows[5]
+
+
 def test_fingerprint_search_finds_all_near_codes(spark):
     random = np.random.default_rng(3)
     codes = random.integers(-(1 << 63), 1 << 63, 150)
