@@ -32,14 +32,16 @@ def _vote(value: float, good_to: float, bad_from: float) -> str:
     return GOOD if value <= good_to else BAD if value >= bad_from else NONE
 
 
-def read_text(text: str) -> tuple[str, set[str]]:
-    """The labellers' votes, one character each, and the document's distinct words in lower case."""
+def read_text(text: str) -> tuple[str, Counter[str]]:
+    """The labellers' votes, one character each, and how often the document has each word, in lower case."""
     words = text.split()
-    distinct = {word.strip(".,;:!?\"'()").lower() for word in set(words)}
+    distinct = Counter()
+    for word, count in Counter(words).items():
+        distinct[word.strip(".,;:!?\"'()").lower()] += count
     if not words:
         return BAD * 5 + NONE * 2, distinct
     size = len(words)
-    insults = len(distinct & INSULTS)
+    insults = len(distinct.keys() & INSULTS)
     votes = (
         _vote(sum(map(text.count, _SYMBOLS)) / size, 0.05, 0.3),  # symbols
         _vote(sum(map(str.isupper, words)) / size, 0.1, 0.3),  # capitals
@@ -75,17 +77,20 @@ def estimate_posteriors(
     return dict(zip(patterns, free.tolist()))
 
 
-def _features(votes: str, distinct: set[str]) -> list[int]:
-    """Hashes of the words, the votes, and word beginnings that an unusual share of the words have.
+def _features(votes: str, counts: Counter[str]) -> list[int]:
+    """Hashes of the words, the votes, and beginnings that several words share and that a hundredth of the text has.
 
-    The beginnings stand for one stem in many forms.
+    The beginnings stand for one stem in many forms. Their share is one of all
+    words, repeated ones too, because it stays level as a text grows.
     """
-    found = [word.encode("utf-8", "replace") for word in distinct]
+    found = [word.encode("utf-8", "replace") for word in counts]
     found += [f"{i} {vote}".encode() for i, vote in enumerate(votes)]
-    least = max(2, len(distinct) // 100)
+    least = counts.total() / 100
     for length in (4, 5):
-        begun = Counter([word[:length] for word in distinct])
-        found += [f"{start} *".encode("utf-8", "replace") for start, count in begun.items() if count >= least]
+        forms, begun = Counter([word[:length] for word in counts]), Counter()
+        for word, count in counts.items():
+            begun[word[:length]] += count
+        found += [f"{start} *".encode("utf-8", "replace") for start, count in begun.items() if count >= least and forms[start] > 1]
     return list(map(crc32, found))
 
 

@@ -248,3 +248,18 @@ def test_quality_scorer_on_held_out_labels(spark, data_dir):
     assert sum(good) >= 0.98 * len(good)
     assert sum(bad) <= 0.15 * len(bad)
     assert quality.keep_accepted(table.limit(0), scorer).count() == 0
+
+
+def test_long_toxic_texts_are_rejected(spark, data_dir):
+    """Texts of 20,000 words in each language, put together from documents whose labels the scorer has not seen."""
+    root = os.path.join(data_dir, "sf0.1")
+    table, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
+    scorer = quality.train_scorer(table, labels.where("doc_id % 4 != 0"))
+    held = table.join(labels.where("doc_id % 4 = 0 AND (toxic = 1 OR quality = 1)"), "doc_id").orderBy("doc_id")
+    words = {}
+    for row in held.collect():
+        words.setdefault((row.lang, row.toxic), []).extend(row.text.split())
+    rows = [(toxic, " ".join((own * (20_000 // len(own) + 1))[:20_000])) for (_, toxic), own in words.items()]
+    found = quality.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), scorer).collect()
+    assert len(found) == 8
+    assert all(row.accepted == (row.doc_id == 0) for row in found)
