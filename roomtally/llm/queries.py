@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.llm import chat, disclosure, fingerprints, overlap, packing, quality, similar, token_counts, token_files, urls
+from roomtally.llm import (
+    archives,
+    chat,
+    disclosure,
+    fingerprints,
+    overlap,
+    packing,
+    phrases,
+    quality,
+    similar,
+    token_counts,
+    token_files,
+    urls,
+    whitening,
+)
 from roomtally.llm.pieces import read_definition
 from roomtally.session import job_folder
 from roomtally.sources.tables import read_table
@@ -169,3 +183,35 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(fingerprints.likeness(F.col("code"), F.col("next_code")), F.lit(0.0)).alias("near_next"),
         F.when(F.col("doc_id") % 50 == 0, F.col("near")).alias("n_near"),
     )
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together more often than their parts explain."""
+    return phrases.collocations(read_table(spark, root, "documents"), longest=3, support=10, within=50, top=2_000)
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as WARC archives and read back: payload, and the page whose copy they revisit."""
+    path = job_folder(spark, "page_archives")
+    archives.write_archives(read_table(spark, root, "pages"), path)
+    records = archives.read_archives(spark, path).where("problem IS NULL")
+    return records.select(
+        archives.page_number(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        archives.page_number(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first eight whitened components of every embedding, on a grid of 1/1,024.
+
+    Embeddings that are null or hold a null, NaN or infinite entry are left out; entries
+    beyond 2^42 count as that. A deviation above 64 bits is NULL.
+    """
+    bound = F.lit(float(1 << 42))
+    grid = F.transform("embedding", lambda c: F.floor(1024 * F.greatest(-bound, F.least(bound, c.cast("double")))) + 100_000)
+    vectors = read_table(spark, root, "embeddings").where(whitening.is_finite("embedding")).select("vec_id", grid.alias("vector"))
+    whitened = whitening.whiten(vectors, "vec_id", "vector", components=8)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
