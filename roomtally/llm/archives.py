@@ -26,7 +26,8 @@ from roomtally.operators.lookup import lookup
 _END = "\r\n\r\n"
 _FILE = 32 << 20  # bytes of page text in a written file, about
 _PAGE = "urn:x-page:"
-_BEGIN = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_BEGIN = re.compile(_VERSION.pattern + rb"|\x1f\x8b\x08")
 _GZIP = b"\x1f\x8b"
 _CHUNK = 1 << 16
 _HEADER = 1 << 20  # most bytes of a record's header
@@ -130,9 +131,11 @@ def _matches(digest: str, content: bytes) -> bool:
 
 def _record(data: bytes, start: int) -> tuple[dict, int]:
     """The record at ``start`` and where it ends; raises ``Damage`` if a check fails."""
-    if not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"), start):
+    if not _VERSION.match(data, start):
         raise Damage("no version line")
     body = data.find(b"\r\n\r\n", start, start + _HEADER) + 4
+    if (inner := _VERSION.search(data, start + 1, max(body, 0))) and _is_record(data, inner.start()):
+        raise Damage("header runs into another record")
     fields = _fields(data[start:body])
     length = fields.get("content-length", "")
     if body < 4 or not _NUMBER.fullmatch(length) or "warc-type" not in fields:
@@ -160,6 +163,14 @@ def _record(data: bytes, start: int) -> tuple[dict, int]:
     return found | {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest()}, end
 
 
+def _is_record(data: bytes, start: int) -> bool:
+    try:
+        _record(data, start)
+    except Damage:
+        return False
+    return True
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """Every sound record of an archive in order, and a row with a ``problem`` for each gap between them.
 
