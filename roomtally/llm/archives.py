@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.llm.bloom import blocks_for, build_filter, might_contain
+from roomtally.llm.stored import stored
 from roomtally.operators.lookup import lookup
 
 _END = "\r\n\r\n"
@@ -49,13 +51,19 @@ def _headers(**values: Column) -> Column:
 
 def with_first_copies(pages: DataFrame, least: int = 100) -> DataFrame:
     """``pages`` with ``html`` filled, its ``digest`` and ``first``: the smallest page with the same
-    payload of ``least`` bytes or more, NULL for that page itself and for smaller payloads."""
+    payload of ``least`` bytes or more, NULL for that page itself and for smaller payloads.
+
+    A Bloom filter of the digests that repeat spares most other pages the join.
+    """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha2("html", 256))
     long = pages.where(F.octet_length("html") >= least)
     copies = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    # Narrow rows meet the copies; whole pages then meet only the decisions about them.
-    return lookup(pages, copies, "digest", "copies").withColumn("first", F.expr("nullif(first, page_id)"))
+    copies = stored(copies, "page_copies")
+    blocks = blocks_for(copies.count())
+    repeats = might_contain(build_filter(copies, "digest", blocks), F.col("digest"), blocks)
+    found = lookup(pages.where(repeats), copies, "digest", "copies").withColumn("first", F.expr("nullif(first, page_id)"))
+    return found.unionByName(pages.where(~repeats), allowMissingColumns=True)
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least: int = 100) -> None:
