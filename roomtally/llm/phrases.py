@@ -4,16 +4,19 @@ Frequent phrases are found by partitioning. The documents are divided into a few
 shards, each mined completely at a support lowered to its share: a phrase with
 ``support`` occurrences in all must reach ``support / shards`` in at least one of
 them. The union of the shards' frequent phrases is then counted exactly over all
-documents. A shard is mined by as many tasks as it has partitions.
+documents. A shard is mined by as many tasks as it has partitions, and from short
+phrases to long ones: a phrase is only considered if both phrases one word shorter
+inside it were frequent.
 
-Candidates are passed to the counting step as a bitmap of fixed size. Phrases that
-share a bit with one are counted too and dropped by their true count, so more data
-makes the bitmap less selective, never the result wrong.
+Frequent phrases are passed on as bitmaps of fixed size. Phrases that share a bit
+with one are counted too and dropped by their true count, so more data makes the
+bitmaps less selective, never the result wrong.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -85,29 +88,40 @@ def _places(words: Words, size: int) -> np.ndarray:
     return np.flatnonzero(words.piece[: len(last)] == last)
 
 
-def _hashes(words: Words, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per length up to ``longest``, the places of its phrases and their hashes."""
-    if not len(words.index):
-        return
+def _hashes(words: Words) -> Iterator[np.ndarray]:
+    """For 1, 2, ... words, a hash of the language and the words from each place on."""
     each = pd.util.hash_array(words.distinct.to_numpy(zero_copy_only=False), categorize=False)[words.index]
     code = pd.util.hash_array(words.langs.to_numpy(zero_copy_only=False), categorize=False)[words.lang]
-    for size in range(1, longest + 1):
-        code = (code[: len(each) - size + 1] ^ each[size - 1 :]) * _STEP
+    for size in range(len(each)):
+        code = (code[: len(each) - size] ^ each[size:]) * _STEP
         code ^= code >> np.uint64(29)
-        places = _places(words, size)
-        yield places, code[places]
+        yield code
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set."""
+    at = hashes & np.uint64(len(bitmap) * 64 - 1)
+    return (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _mine(docs: DataFrame, longest: int, support: int, shards: int) -> DataFrame:
-    """Hashes of the phrases that are frequent in some shard."""
+def _mine(docs: DataFrame, size: int, support: int, shards: int, shorter: np.ndarray | None) -> DataFrame:
+    """Hashes of the phrases of ``size`` words that are frequent in some shard.
+
+    ``shorter`` marks the frequent phrases of one word less.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in _slices(batches):
-            found = [hashes for _, hashes in _hashes(words, longest)]
-            if found:
-                hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-                shard = np.full(len(hashes), part.column("shard")[0].as_py(), np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(hashes.view(np.int64)), pa.array(counts)], ["shard", "hash", "count"])
+            codes = list(islice(_hashes(words), size))
+            if len(codes) < size:
+                continue
+            places = _places(words, size)
+            if shorter is not None:
+                marked = _marked(shorter, codes[-2])
+                places = places[marked[places] & marked[places + 1]]
+            hashes, counts = np.unique(codes[-1][places], return_counts=True)
+            shard = np.full(len(hashes), part.column("shard")[0].as_py(), np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(hashes.view(np.int64)), pa.array(counts)], ["shard", "hash", "count"])
 
     placed = docs.withColumn("shard", F.spark_partition_id() % shards)
     local = placed.mapInArrow(count, "shard int, hash bigint, count bigint").groupBy("shard", "hash").agg(F.sum("count").alias("count"))
@@ -118,9 +132,9 @@ def _bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
     """Bitmap of ``bits`` bits, a power of two, with the bit of every hash set."""
     place = F.col("hash").bitwiseAND(F.lit(bits - 1))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
-    rows = hashes.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
+    rows = hashes.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     bitmap = np.zeros(max(1, bits >> 6), np.uint64)
-    bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
@@ -136,17 +150,16 @@ def _numbers(words: Words, places: np.ndarray, size: int) -> np.ndarray:
     return number
 
 
-def _count(docs: DataFrame, longest: int, bitmap: np.ndarray) -> DataFrame:
-    """Occurrences ``lang, size, phrase, a`` of all phrases with a bit in the bitmap, and of all words as size 0."""
-    last = np.uint64(len(bitmap) * 64 - 1)
+def _count(docs: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
+    """Occurrences ``lang, size, phrase, a`` of all phrases marked for their size, and of all words as size 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _slices(batches):
             total = np.bincount(words.lang, minlength=len(words.langs))
             yield _counted(words.langs, 0, pa.array([b""] * len(total), pa.binary()), total)
-            for size, (places, hashes) in enumerate(_hashes(words, longest), 1):
-                at = hashes & last
-                held = places[(bitmap[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1]
+            for size, (bitmap, hashes) in enumerate(zip(frequent, _hashes(words)), 1):
+                held = _places(words, size)
+                held = held[_marked(bitmap, hashes[held])]
                 _, some, counts = np.unique(_numbers(words, held, size), return_index=True, return_counts=True)
                 some = held[some]
                 parts = [words.distinct.take(pa.array(words.index[some + i])) for i in range(size)]
@@ -170,8 +183,10 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, support: int = 10, shard
     ignored; a null text is empty, a null language ``und``; repeated rows count each.
     """
     docs = docs.select("text", "lang")
-    bitmap = _bitmap(_mine(docs, longest, support, shards), bits)
-    return _count(docs, longest, bitmap).where((F.col("a") >= support) | (F.col("size") == 0))
+    frequent: list[np.ndarray] = []
+    for size in range(1, longest + 1):
+        frequent.append(_bitmap(_mine(docs, size, support, shards, frequent[-1] if frequent else None), bits))
+    return _count(docs, frequent).where((F.col("a") >= support) | (F.col("size") == 0))
 
 
 def _words(first: int | Column, count: Column) -> Column:
