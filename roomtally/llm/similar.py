@@ -6,10 +6,13 @@ form the nodes of a tree, each node holding only what its parent does not. A
 search adds up the differing bits on the way down and leaves out a whole subtree
 once they exceed the distance.
 
-Spark range-partitions the fingerprints by Gray rank. The partitions' shared bits
-are the tree's upper part, small enough to go to every task: each fingerprint is
-sent only to partitions that can hold a partner. The lower part is built inside
-each partition, which returns links that connect what it found, not all pairs.
+Spark range-partitions the fingerprints by Gray rank and builds a tree in each
+partition. Two fingerprints two bits apart have one in the middle, a bit away from
+both. So each is also sent to the partitions where the fingerprints one bit from it
+would lie, and pairs that no partition holds together meet there. Most bits leave the
+rank close enough to stay at home, and however large a group of near-duplicates is,
+a fingerprint is sent at most 64 times. A partition returns links that connect what
+it found, not all pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.operators.graph import components
+from roomtally.operators.lookup import lookup
 
 _SEED = 42
 _FAN = 8  # children of a tree node
@@ -71,14 +75,10 @@ def gray_rank(code: Column) -> Column:
 
 
 class GrayTree:
-    """Tree of shared bit patterns over codes in Gray order.
+    """Tree of shared bit patterns over codes in Gray order."""
 
-    ``masks`` marks the bits that count for each code, by default all.
-    """
-
-    def __init__(self, codes: np.ndarray, masks: np.ndarray | None = None):
-        masks = np.full(len(codes), _ALL) if masks is None else masks
-        levels = [(codes & masks, masks)]
+    def __init__(self, codes: np.ndarray):
+        levels = [(codes, np.full(len(codes), _ALL))]
         while len(levels[-1][0]) > _FAN:
             values, masks = levels[-1]
             cuts = np.arange(0, len(values), _FAN)
@@ -118,60 +118,66 @@ def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = up
 
 
-def _connect(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
-    """Links that connect the codes of one partition with each other and with its visitors."""
-    codes = rows["code"].to_numpy().view(np.uint64)
-    order = np.flatnonzero(rows["own"].to_numpy())
-    rank = codes[order].copy()
+def _rank(codes: np.ndarray) -> np.ndarray:
+    """As :func:`gray_rank`, signed, so in the order of Spark's partitions."""
     for shift in (1, 2, 4, 8, 16, 32):
-        rank ^= rank >> np.uint64(shift)
-    order = order[np.argsort(rank)]
-    tree, labels = GrayTree(codes[order]), np.arange(len(codes))
-    for at in range(0, len(codes), 1_000):
-        query, found = tree.search(codes[at : at + 1_000], distance)
-        a, b = query + at, order[found]
-        if (a != b).any():
-            _merge(labels, a, b)
-    linked = np.flatnonzero(labels != np.arange(len(codes)))
-    return pd.DataFrame({"src": codes[linked].view(np.int64), "dst": codes[labels[linked]].view(np.int64)})
+        codes = codes ^ (codes >> np.uint64(shift))
+    return codes.view(np.int64)
+
+
+def _connect(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
+    """Links that connect the codes of one partition with each other and with its visitors.
+
+    A row has a code ``source`` and the ``code`` it shows here: its own at home, elsewhere one a bit away.
+    """
+    sources, node = np.unique(rows["source"].to_numpy(), return_inverse=True)
+    codes, at_home = rows["code"].to_numpy().view(np.uint64), (rows["source"] == rows["code"]).to_numpy()
+    own, guests = np.flatnonzero(at_home), np.flatnonzero(~at_home)
+    own, guests = own[np.argsort(_rank(codes[own]))], guests[np.argsort(codes[guests])]
+    labels = np.arange(len(sources))
+    same = codes[guests[1:]] == codes[guests[:-1]]
+    if distance == 2:  # guests that show the same code are a bit away from it each
+        _merge(labels, node[guests[1:][same]], node[guests[:-1][same]])
+    tree = GrayTree(codes[own])
+    for visitors, within in ((own, distance), (guests, distance - 1)):
+        for at in range(0, len(visitors) if len(own) else 0, 1_000):
+            some = visitors[at : at + 1_000]
+            query, found = tree.search(codes[some], within)
+            _merge(labels, node[some[query]], node[own[found]])
+    linked = np.flatnonzero(labels != np.arange(len(sources)))
+    return pd.DataFrame({"src": sources[linked], "dst": sources[labels[linked]]})
 
 
 def link_codes(codes: DataFrame, distance: int, capacity: int = 50_000, most: int = 4_096) -> DataFrame:
-    """Links ``src, dst`` that connect all distinct codes within ``distance`` bits of each other.
+    """Links ``src, dst`` that connect all distinct codes within ``distance`` bits, at most 2, of each other.
 
     A partition holds about ``capacity`` codes, more only when there would be over
-    ``most`` partitions: the patterns of that many fit every task.
+    ``most`` partitions.
     """
+    if not 0 <= distance <= 2:
+        raise ValueError(f"distance is {distance}, not 0 to 2 bits")
     distinct = codes.select("code").distinct()
     parts = min(most, max(1, -(-distinct.count() // capacity)))
     placed = distinct.repartitionByRange(parts, gray_rank(F.col("code"))).select("code", F.spark_partition_id().alias("part"))
     placed = placed.checkpoint()
-    shared = placed.groupBy("part").agg(F.bit_and("code").alias("every"), F.bit_or("code").alias("some"))
-    roots = shared.orderBy("part").toPandas()
-    if roots.empty:
+    begins = placed.groupBy("part").agg(F.min(gray_rank(F.col("code"))).alias("first")).orderBy("first").toPandas()
+    if begins.empty or not distance:
         return codes.sparkSession.createDataFrame([], "src bigint, dst bigint")
-    every, some = (roots[name].to_numpy().view(np.uint64) for name in ("every", "some"))
-    numbers = roots["part"].to_numpy()
+    first, numbers = begins["first"].to_numpy(), begins["part"].to_numpy(np.int32)
+    flips = np.append(np.uint64(0), np.uint64(1) << np.arange(64, dtype=np.uint64))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = GrayTree(every, ~(every ^ some))
         for batch in batches:
-            own_codes, own_parts = (column.to_numpy() for column in batch.columns)
-            for at in range(0, len(own_codes), 1_000):
-                query, root = tree.search(own_codes[at : at + 1_000].view(np.uint64), distance)
-                part, home = numbers[root], own_parts[at : at + 1_000][query]
-                # Two partitions meet in the later one only.
-                later = part >= home
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(own_codes[at : at + 1_000][query][later]),
-                        pa.array(part[later].astype(np.int32)),
-                        pa.array((part == home)[later]),
-                    ],
-                    ["code", "part", "own"],
-                )
-
-    sent = placed.select("code", "part").mapInArrow(send, "code bigint, part int, own boolean")
+            source = batch.column(0).to_numpy()
+            shown = source.view(np.uint64)[:, None] ^ flips
+            part = numbers[np.maximum(np.searchsorted(first, _rank(shown), "right") - 1, 0)]
+            away = part != part[:, :1]
+            away[:, 0] = True
+            row = np.nonzero(away)[0]
+            columns = [pa.array(source[row]), pa.array(shown[away].view(np.int64)), pa.array(part[away])]
+            yield pa.RecordBatch.from_arrays(columns, ["source", "code", "part"])
+
+    sent = placed.select("code").mapInArrow(send, "source bigint, code bigint, part int")
     return sent.groupBy("part").applyInPandas(lambda rows: _connect(rows, distance), "src bigint, dst bigint")
 
 
@@ -185,11 +191,11 @@ def group_similar(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataF
     give a row each; null ids never name a group unless it has no other.
     """
     codes = fingerprints(docs, shingle).checkpoint()
-    first = codes.groupBy("code").agg(F.min("doc_id").alias("first")).checkpoint()
+    first = codes.groupBy("code").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).checkpoint()
     # Components read the links again after every step, so the search is done once and kept.
     linked = components(link_codes(first, distance).checkpoint())
     names = first.join(linked, F.col("code") == F.col("node"))
     smallest = names.groupBy("component").agg(F.min("first").alias("smallest"))
     moved = names.join(smallest, "component").select("code", "smallest")
-    groups = first.join(moved, "code", "left").select("code", F.coalesce("smallest", "first").alias("component_id"))
-    return codes.join(groups, "code").select("doc_id", "code", "component_id")
+    groups = first.join(moved, "code", "left").select("code", "copies", F.coalesce("smallest", "first").alias("component_id"))
+    return lookup(codes, groups.checkpoint(), "code", "copies").select("doc_id", "code", "component_id")
