@@ -192,7 +192,7 @@ def redact(docs: DataFrame) -> DataFrame:
     The columns stay as they are, with ``n_chars``, where there is one, brought up
     to date. Spans that overlap are masked as one. A null text stays null.
     """
-    found, text = find_spans(docs), F.col("text")
+    found, text = find_spans(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))), F.col("text")
 
     def mask(span: Column) -> Column:
         words = F.when(F.element_at("disclosures", F.lower(span["found"])) >= REMOVE, "").otherwise("[TERM]")
@@ -212,6 +212,5 @@ def redact(docs: DataFrame) -> DataFrame:
         "_spans", start, cut, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
     )
     found = found.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(text))
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast("long"))
-    return found.select(*docs.columns)
+    renewed = {"text": text, "n_chars": F.length("text").cast("long")}
+    return found.select(*[renewed.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])

@@ -134,27 +134,29 @@ def load_automaton(items: tuple[tuple[int | None, bytes], ...], window: int) ->
     return PassageAutomaton(items, window)
 
 
+_FOUND = "doc_id bigint, text string, n_words bigint, spans array<struct<first:bigint,last:bigint>>, items array<bigint>"
+
+
 def _find_in(docs: DataFrame, items: tuple[tuple[int | None, bytes], ...], window: int) -> DataFrame:
+    """Documents with the passages of more items added to those found before."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = load_automaton(items, window)
         for batch in batches:
-            sizes, spans, found = [], [], []
-            for text in batch.column(1).cast(pa.binary()):
+            ids, texts, _, spans, found = batch.columns
+            sizes, spans, found = [], spans.to_pylist(), found.to_pylist()
+            for row, text in enumerate(texts.cast(pa.binary())):
                 words = words_of(text.as_py() or b"")
                 hits, own = automaton.find(words)
                 edges = [] if hits is None else np.flatnonzero(np.diff(hits, prepend=False, append=False)).tolist()
                 sizes.append(len(words))
-                spans.append([{"first": a, "last": b - 1} for a, b in zip(edges[::2], edges[1::2])])
-                found.append(list(own))
+                spans[row] += [{"first": a, "last": b - 1} for a, b in zip(edges[::2], edges[1::2])]
+                found[row] = list({*found[row], *own})
             span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "n_words", "spans", "items"],
-            )
+            columns = [ids, texts, pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "spans", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id bigint, n_words bigint, spans array<struct<first:bigint,last:bigint>>, items array<bigint>"
-    )
+    return docs.mapInArrow(find, _FOUND)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_words: int = MAX_WORDS) -> DataFrame:
@@ -163,29 +165,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_w
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``;
     other columns are ignored. A passage is ``window`` consecutive words of an
     item, or a whole item of fewer words. ``spans`` holds the first and last word
-    numbers of each hit stretch, ``items`` the ids of the items found.
+    numbers of each hit stretch, ``items`` the ids of the items found. Every row gives
+    a row, repeated ids included. Null texts have no words, an empty benchmark has no passages.
 
-    A benchmark of more than ``max_words`` words is cut into groups of items, each
-    with an automaton and a pass over the documents of its own, and the groups'
-    finds are put together; documents that repeat an id and number of words then
-    count as one. Null texts have no words, an empty benchmark has no passages.
+    A benchmark of more than ``max_words`` words is cut into groups of items. Documents
+    pass the groups' automata one after the other, and each adds what it finds.
     """
     spaces = F.length(F.regexp_replace("text", "[^ ]", ""))
     total = benchmark.agg(F.sum(spaces + 1)).first()[0] or 0
     groups = -(-total // max_words) or 1
-    finds = []
+    nothing = [F.lit(0).cast("long").alias("n_words"), F.expr("CAST(array() AS array<struct<first:bigint,last:bigint>>)").alias("spans")]
+    found = docs.select("doc_id", "text", *nothing, F.expr("CAST(array() AS array<bigint>)").alias("items"))
     for group in range(groups):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).select("item_id", "text")
         items = tuple(sorted(((i, (text or "").encode()) for i, text in own.collect()), key=str))
-        finds.append(_find_in(docs, items, window))
-    if groups == 1:
-        return finds[0]
-    every = finds[0]
-    for more in finds[1:]:
-        every = every.unionAll(more)
-    return every.groupBy("doc_id", "n_words").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
-    )
+        found = _find_in(found, items, window)
+    return found.drop("text")
 
 
 def hit_words(spans: Column) -> Column:

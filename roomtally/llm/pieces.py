@@ -5,8 +5,8 @@ word, so a text's ids are the ids of its words put together. Most words of a
 batch repeat: the batch is cut into words, the distinct ones are encoded by the
 tokenizers library, and numpy lays their ids out in text order. Texts in which
 a cut could change the result (three or more white space characters in a row,
-two at the end, a special token's own string or the joint mark) are encoded
-whole.
+two at the end, a special token's own string, the joint mark, or the capital that
+turns into two characters in lower case) are encoded whole.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _JOINT = "\x02"  # starts a word that had no space before it
+_SPLITS = "\u0130"  # its lower case is an i and a dot of its own, which joins what follows
 _SPACE = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}]"
 _KNOWN = 300_000  # words whose ids a Python worker keeps, about 50 MB
 
@@ -123,7 +124,7 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     texts = pc.fill_null(texts.cast(pa.string()), "")
     if not len(texts):
         return np.empty(0, np.uint32), np.empty(0, np.int64)
-    whole = pc.match_substring_regex(texts, f"{_SPACE}{{3}}|{_SPACE}{{2}}$|{_JOINT}")
+    whole = pc.match_substring_regex(texts, f"{_SPACE}{{3}}|{_SPACE}{{2}}$|{_JOINT}|{_SPLITS}")
     for token in tokenizer.get_added_tokens_decoder().values():
         whole = pc.or_(whole, pc.match_substring(texts, token.content))
     offsets, index, words = split_words(pc.if_else(whole, "", texts))
