@@ -15,10 +15,22 @@ from roomtally.llm.queries import tokenizer_file
 from roomtally.llm.stored import stored
 from roomtally.sources.tables import read_table
 
+ROW = "_stored_row"  # column that numbers the rows of a stage's documents
 
-def _without(docs: DataFrame, dropped: DataFrame, job: str) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; Spark broadcasts the ids only if their table is small."""
-    return docs.join(stored(dropped.select("doc_id"), job), "doc_id", "left_anti").select(*docs.columns)
+
+def _numbered(docs: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """Documents stored with a number for each row, and their texts under that number as ``doc_id``.
+
+    Decisions go by row, so null and repeated ids are told apart.
+    """
+    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), job)
+    return numbered, numbered.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, dropped: DataFrame, job: str) -> DataFrame:
+    """The numbered documents without the rows in ``dropped``; Spark broadcasts those only if their table is small."""
+    dropped = stored(dropped.select(F.col("doc_id").alias(ROW)), job)
+    return numbered.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,16 +40,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    groups = similar.group_similar(docs, shingle=3, distance=2)
-    return _without(docs, groups.where("doc_id != component_id"), "near_duplicates")
+    """Keep one document, the first stored, of each group of near-duplicates."""
+    numbered, texts = _numbered(docs, "near_duplicates_in")
+    groups = similar.group_similar(texts, shingle=3, distance=2)
+    return _without(numbered, groups.where("doc_id != component_id"), "near_duplicates")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = overlap.find_passages(docs, read_table(spark, root, "benchmark"))
+    numbered, texts = _numbered(docs, "contaminated_in")
+    found = overlap.find_passages(texts, read_table(spark, root, "benchmark"))
     contaminated = overlap.is_contaminated(overlap.hit_words(F.col("spans")), F.col("n_words"))
-    return _without(docs, found.where(contaminated), "contaminated")
+    return _without(numbered, found.where(contaminated), "contaminated")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
