@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from roomtally.llm.stored import stored
 
-_SLICE = 16 << 20  # bytes of text that a task cuts into words at once
+_SLICE = 4 << 20  # bytes of text that a task cuts into words at once
 _SPREAD = 64  # parts of a language that are ranked on their own first
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that mixes word hashes
 

@@ -6,12 +6,12 @@ form the nodes of a tree, each node holding only what its parent does not. A
 search adds up the differing bits on the way down and leaves out a whole subtree
 once they exceed the distance.
 
-Spark range-partitions the fingerprints by Gray rank and builds a tree in each
-partition. Two fingerprints two bits apart have one in the middle, a bit away from
-both. So each is also sent to the partitions where the fingerprints one bit from it
-would lie, and pairs that no partition holds together meet there. Most bits leave the
+The fingerprints are cut into parts by Gray rank, and Spark builds a tree for each
+part. Two fingerprints two bits apart have one in the middle, a bit away from
+both. So each is also sent to the parts where the fingerprints one bit from it would
+lie, and pairs that no part holds together meet there. Most bits leave the
 rank close enough to stay at home, and however large a group of near-duplicates is,
-a fingerprint is sent at most 64 times. A partition returns links that connect what
+a fingerprint is sent at most 64 times. A part returns links that connect what
 it found, not all pairs.
 """
 
@@ -119,14 +119,14 @@ def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def _rank(codes: np.ndarray) -> np.ndarray:
-    """As :func:`gray_rank`, signed, so in the order of Spark's partitions."""
+    """As :func:`gray_rank`, signed as Spark orders it."""
     for shift in (1, 2, 4, 8, 16, 32):
         codes = codes ^ (codes >> np.uint64(shift))
     return codes.view(np.int64)
 
 
 def _connect(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
-    """Links that connect the codes of one partition with each other and with its visitors.
+    """Links that connect the codes of one part with each other and with its visitors.
 
     A row has a code ``source`` and the ``code`` it shows here: its own at home, elsewhere one a bit away.
     """
@@ -148,36 +148,34 @@ def _connect(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
     return pd.DataFrame({"src": sources[linked], "dst": sources[labels[linked]]})
 
 
-def link_codes(codes: DataFrame, distance: int, capacity: int = 50_000, most: int = 4_096) -> DataFrame:
+def link_codes(codes: DataFrame, distance: int, capacity: int = 50_000, least: int = 16, most: int = 4_096) -> DataFrame:
     """Links ``src, dst`` that connect all distinct codes within ``distance`` bits, at most 2, of each other.
 
-    A partition holds about ``capacity`` codes, more only when there would be over
-    ``most`` partitions.
+    A part holds about ``capacity`` codes. There are at least ``least`` parts, so that
+    few codes are spread over tasks too, and at most ``most``.
     """
     if not 0 <= distance <= 2:
         raise ValueError(f"distance is {distance}, not 0 to 2 bits")
-    distinct = codes.select("code").distinct()
-    parts = min(most, max(1, -(-distinct.count() // capacity)))
-    placed = distinct.repartitionByRange(parts, gray_rank(F.col("code"))).select("code", F.spark_partition_id().alias("part"))
-    placed = placed.checkpoint()
-    begins = placed.groupBy("part").agg(F.min(gray_rank(F.col("code"))).alias("first")).orderBy("first").toPandas()
-    if begins.empty or not distance:
+    distinct = codes.select("code").distinct().checkpoint()
+    parts = min(most, max(least, -(-distinct.count() // capacity)))
+    cuts = F.percentile_approx(gray_rank(F.col("code")), [i / parts for i in range(1, parts)] or [0.5], 10 * most)
+    first = np.unique(np.array(distinct.agg(cuts).first()[0] or [], np.int64))
+    if not len(first) or not distance:
         return codes.sparkSession.createDataFrame([], "src bigint, dst bigint")
-    first, numbers = begins["first"].to_numpy(), begins["part"].to_numpy(np.int32)
     flips = np.append(np.uint64(0), np.uint64(1) << np.arange(64, dtype=np.uint64))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             source = batch.column(0).to_numpy()
             shown = source.view(np.uint64)[:, None] ^ flips
-            part = numbers[np.maximum(np.searchsorted(first, _rank(shown), "right") - 1, 0)]
+            part = np.searchsorted(first, _rank(shown), "right").astype(np.int32)
             away = part != part[:, :1]
             away[:, 0] = True
             row = np.nonzero(away)[0]
             columns = [pa.array(source[row]), pa.array(shown[away].view(np.int64)), pa.array(part[away])]
             yield pa.RecordBatch.from_arrays(columns, ["source", "code", "part"])
 
-    sent = placed.select("code").mapInArrow(send, "source bigint, code bigint, part int")
+    sent = distinct.mapInArrow(send, "source bigint, code bigint, part int")
     return sent.groupBy("part").applyInPandas(lambda rows: _connect(rows, distance), "src bigint, dst bigint")
 
 
