@@ -10,12 +10,10 @@ by one of three rules:
   64 bits (no detour through double, which corrupts ids above 2^53).
 * text: unchanged, missing becomes NULL. Case and white space are kept.
 
-A decimal number is recognised by an exact decimal cast: it accepts
-exactly sign, digits, fraction and exponent (the form of
-``DECIMAL_PATTERN``), and rejects ``$95``, ``1,250``, ``95d``, ``NaN`` or
-``Infinity``, some of which a cast to double would accept. The cast is
-several times cheaper per row than a regular expression. Surrounding white
-space is ignored by it, as by the usual CSV number parsers.
+A decimal number has the form of ``DECIMAL_PATTERN``: sign, digits, fraction
+and exponent. It is recognised by its characters and a cast, which is several
+times cheaper per row than a regular expression. ``$95``, ``1,250``, ``95d``,
+``NaN``, ``Infinity`` and padded text are not numbers.
 
 All helpers return JVM-side expressions, so they stay inside whole-stage
 codegen; no Python runs per row.
@@ -74,14 +72,19 @@ def missing_sql(c: str) -> str:
     return f"({_name(c)} IS NULL OR {_name(c)} IN ({_TOKENS_SQL}))"
 
 
-def decimal_sql(c: str) -> str:
+def _plain_sql(c: str) -> str:
     # Digits, signs, point and exponent only: no padding, suffixes or hexadecimal forms.
-    plain = f"translate({_name(c)}, '0123456789+-.eE', '') = ''"
-    return f"({plain} AND coalesce(abs(try_cast({_name(c)} AS DOUBLE)) < double('Infinity'), false))"
+    return f"translate({_name(c)}, '0123456789+-.eE', '') = ''"
+
+
+def decimal_sql(c: str) -> str:
+    return f"({_plain_sql(c)} AND coalesce(abs(try_cast({_name(c)} AS DOUBLE)) < double('Infinity'), false))"
 
 
 def exact_long_sql(c: str) -> str:
-    return f"try_cast(try_cast({_name(c)} AS {_EXACT}) AS BIGINT)"
+    # The decimal cast alone would ignore padding, and round a fraction of over 18 digits instead of cutting it.
+    text = f"CASE WHEN length({_name(c)}) > 19 THEN regexp_replace({_name(c)}, '([.][0-9]{{17}})[0-9]+', '$1') ELSE {_name(c)} END"
+    return f"(CASE WHEN {_plain_sql(c)} THEN try_cast(try_cast({text} AS {_EXACT}) AS BIGINT) END)"
 
 
 def double_sql(c: str) -> str:

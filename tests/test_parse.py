@@ -47,3 +47,9 @@ def test_only_plain_finite_numbers_are_numbers(spark):
     values = ["1e25", " 95 ", "95d", "0x1p3", "1e999", "-", "e5", "1.", None]
     assert _one(spark, values, P.lenient_double("v")) == [1e25, None, None, None, None, None, None, 1.0, None]
     assert _one(spark, values, P.is_decimal_text("v")) == [True, False, False, False, False, False, False, True, False]
+
+
+def test_whole_numbers_are_plain_and_cut_toward_zero(spark):
+    values = [" 95 ", "95 ", "0.9999999999999999999", "-7.99999999999999999999", "9.99999999999999999999e-1", "--5", "1e", "9223372036854775808"]
+    assert _one(spark, values, P.exact_long("v")) == [None, None, 0, -7, 0, None, None, None]
+    assert _one(spark, values[:4], P.long_fails("v", required=False)) == [True, True, False, False]
