@@ -10,6 +10,10 @@ the new one is complete.
   end, and Parquet min/max statistics let a price filter skip the other
   files. Range partitioning samples the data to cut balanced ranges, and
   the tie-breaker splits even a single popular (or missing) price.
+* Indexing: price and availability are ranked into as many classes of equal
+  size, and files follow a Z-curve through both, so a range of either skips
+  most files and a range of both skips more. Bloom filters and dictionaries
+  let a search for one host name skip the row groups that can't hold it.
 * Partitioning by city: one folder per city. Rows are range-partitioned on
   (city, _id) first, so a city holding a third of all rows is written by
   many tasks instead of one, and each task writes to few cities.
@@ -28,6 +32,7 @@ from roomtally.session import job_folder
 from roomtally.sources.store import Store
 
 CITY_FOLDER = "city"
+INDEX_BITS = 5  # price and availability have 2 ** 5 classes each
 
 
 def _partitions(spark: SparkSession, partitions: int | None) -> int:
@@ -60,6 +65,39 @@ def cluster_by_price(store: Store, run_id: str, partitions: int | None = None) -
     return store.read(DOCUMENTS, schemas.STORED_DOCUMENT)
 
 
+def _classes(values: F.Column, splits: list) -> F.Column:
+    """How many of the splits a value reaches."""
+    return F.size(F.filter(F.array(*map(F.lit, splits)), lambda split: split <= values))
+
+
+def along_both(docs: DataFrame, partitions: int) -> DataFrame:
+    """Documents range-partitioned and sorted along a Z-curve of price and availability.
+
+    Missing prices lie at the end, because one NaN takes a file's price range from its
+    statistics. ``_id`` breaks ties, so frequent values fill several files.
+    """
+    points = [i / (1 << INDEX_BITS) for i in range(1, 1 << INDEX_BITS)]
+    price, free = F.when(~price_missing(), F.col("price")), F.col("availability_365")
+    splits = docs.agg(*[F.percentile_approx(c, points, 10_000).alias(n) for n, c in (("price", price), ("free", free))]).first()
+    place = F.lit(0)
+    for column, held, shift in ((price, splits.price, 1), (free, splits.free, 0)):
+        number = _classes(column, held) if held else F.lit(0)
+        for bit in range(INDEX_BITS):
+            place += F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), 2 * bit + shift)
+    keys = [price_missing().alias("_missing"), F.when(~price_missing(), place).alias("_place"), free, F.col("_id")]
+    return docs.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+
+
+def index(store: Store, run_id: str, partitions: int | None = None) -> DataFrame:
+    """Replace the collection by a copy that serves lookups by price, availability and host name."""
+    if store.committed(run_id) is None:
+        docs = store.read(DOCUMENTS, schemas.STORED_DOCUMENT)
+        bloom = {"parquet.bloom.filter.enabled#host.host_name": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        path = store.stage(store.new_attempt(), DOCUMENTS, along_both(docs, _partitions(store.spark, partitions)), **bloom)
+        store.commit(run_id, replaces={DOCUMENTS: [path]})
+    return store.read(DOCUMENTS, schemas.STORED_DOCUMENT)
+
+
 def partition_by_city(store: Store, run_id: str, partitions: int | None = None) -> DataFrame:
     """Replace the collection by a copy with one folder per city."""
     done = store.committed(run_id)
@@ -119,6 +157,22 @@ def dedupe_documents(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_in_place(_store(spark, root, "dedupe_documents"), run_id="dedupe")
 
 
+def index_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The stored collection rewritten for lookups by price, availability and host name."""
+    return index(_store(spark, root, "index_documents"), run_id="index")
+
+
+def clean_store(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicate and index the stored collection, then remove the copies that this replaced.
+
+    Returns the copies found without a table that refers to them, and whether they were removed.
+    """
+    store = _store(spark, root, "clean_store")
+    dedupe_in_place(store, run_id="dedupe")
+    index(store, run_id="index")
+    return store.clean(grace=0)
+
+
 # ------------------------------------------------------- reference SQL
 
 COLLECTION_SQL = "SELECT * FROM listing_docs"

@@ -55,6 +55,7 @@ class Store:
         self._io = jvm.org.apache.commons.io.IOUtils
         # Commit records never change once written, so each is parsed once.
         self._seen: dict[str, Commit] = {}
+        self._made: set[str] = set()
 
     # ------------------------------------------------------------ log
 
@@ -132,7 +133,9 @@ class Store:
 
     def new_attempt(self) -> str:
         """A fresh folder for one attempt's staged files."""
-        return f"{self.root}/data/{uuid.uuid4().hex}"
+        name = uuid.uuid4().hex
+        self._made.add(name)
+        return f"{self.root}/data/{name}"
 
     def stage(self, attempt: str, name: str, df: DataFrame, **options) -> str:
         """Write ``df`` into the attempt folder; readers do not see it yet."""
@@ -181,6 +184,28 @@ class Store:
         attempt = self.new_attempt()
         return self.commit(f"compact {table} {uuid.uuid4().hex}", replaces={table: [self.stage(attempt, table, df)]})
 
+    def clean(self, grace: float = 3_600.0) -> DataFrame:
+        """Remove this run's copies that no published table refers to; returns ``folder, bytes, removed``.
+
+        Such copies are those of attempts that never committed and those since replaced.
+        Only copies written through this object and unchanged for ``grace`` seconds are
+        removed: others may belong to an attempt still running, or be read by a
+        query planned before the replacement. What other runs left is listed and stays.
+        """
+        tables = {table for commit in self.commits() for table in commit.tables}
+        current = {"/".join(path.rstrip("/").split("/")[-2:]) for table in tables for path in self.paths(table)}
+        data, found = self._Path(f"{self.root}/data"), []
+        for attempt in self._fs.listStatus(data) if self._fs.exists(data) else []:
+            made = attempt.getPath().getName() in self._made
+            for copy in self._fs.listStatus(attempt.getPath()):
+                folder = f"{attempt.getPath().getName()}/{copy.getPath().getName()}"
+                if folder in current:
+                    continue
+                size = self._fs.getContentSummary(copy.getPath()).getLength()
+                old = time.time() - copy.getModificationTime() / 1_000 >= grace
+                found.append((folder, size, bool(made and old and self._fs.delete(copy.getPath(), True))))
+        return self.spark.createDataFrame(found, "folder string, bytes bigint, removed boolean")
+
     def register(self, table: str, paths: list[str], run_id: str = "register") -> Commit:
         """Make existing Parquet data the current state of ``table``, without copying."""
         return self.commit(run_id, replaces={table: paths})
