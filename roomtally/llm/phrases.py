@@ -105,10 +105,12 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _mine(docs: DataFrame, size: int, support: int, shards: int, shorter: np.ndarray | None) -> DataFrame:
-    """Hashes of the phrases of ``size`` words that are frequent in some shard.
+    """Hashes of the phrases of ``size`` words that are frequent in some shard and may be in all.
 
-    ``shorter`` marks the frequent phrases of one word less.
+    ``shorter`` marks the frequent phrases of one word less. Where a phrase is not
+    frequent it stays below the lowered support, which bounds its count in all shards.
     """
+    lowered = -(-support // shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in _slices(batches):
@@ -125,7 +127,9 @@ def _mine(docs: DataFrame, size: int, support: int, shards: int, shorter: np.nda
 
     placed = docs.withColumn("shard", F.spark_partition_id() % shards)
     local = placed.mapInArrow(count, "shard int, hash bigint, count bigint").groupBy("shard", "hash").agg(F.sum("count").alias("count"))
-    return local.where(F.col("count") >= -(-support // shards)).select("hash")
+    frequent = local.where(F.col("count") >= lowered).groupBy("hash")
+    most = F.sum("count") + (shards - F.count("*")) * (lowered - 1)
+    return frequent.agg(most.alias("most")).where(F.col("most") >= support).select("hash")
 
 
 def _bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
