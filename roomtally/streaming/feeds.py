@@ -27,6 +27,7 @@ from roomtally.functions import parse as P
 from roomtally.operators.clean import document_failures, document_values, first_failure
 from roomtally.operators.keys import last_per_key
 from roomtally.operators.nest import document_columns
+from roomtally.plans import documents
 from roomtally.plans import updates as upd
 from roomtally.plans.loads import object_ids
 from roomtally.sources.store import Store
@@ -288,6 +289,80 @@ def state_table(store: Store) -> DataFrame:
     return store.spark.read.schema(_state_schema()).parquet(*current).select(*STATE_COLUMNS)
 
 
+# --------------------------------------------- popular neighbourhoods
+
+
+_SEEN_SCHEMA = T.StructType(
+    [_state_schema()[c] for c in ("id", "scraped_at", "landed_at", "src_file", "line_no", "neighbourhood", "minimum_nights", "price")]
+)
+_COUNTED = ["neighbourhood", "minimum_nights", "price"]
+_PRICE_COUNTS_SCHEMA = T.StructType([*[_SEEN_SCHEMA[c] for c in _COUNTED], T.StructField("listings", T.LongType())])
+
+
+def _newest(seen: DataFrame) -> DataFrame:
+    """The last state of each listing; a snapshot line has no times and comes before every update."""
+    return last_per_key(seen, ["id"], upd.observation_order())
+
+
+def _sum_price_counts(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_COUNTED).agg(F.sum("listings").cast("long").alias("listings")).where("listings <> 0")
+
+
+def popular_neighbourhoods(stream: DataFrame, rows: DataFrame, store: Store, checkpoint: str) -> None:
+    """Keep the popular-neighbourhoods answer up to date; read it with :func:`popular_neighbourhoods_now`.
+
+    The collection starts as the snapshot ``rows``, read once for each store. A batch
+    adds the new state of its listings and signed counts: minus one where a listing
+    was counted, plus one where it counts now. Counts are kept per price, so nothing
+    is lost to rounding when listings leave. A row older than its listing's
+    state changes nothing, and neither does an exact copy.
+    """
+    names = _SEEN_SCHEMA.fieldNames()
+
+    def publish(run_id: str, attempt: str, states: DataFrame) -> None:
+        path = store.stage(attempt, "seen", states)
+        written = store.spark.read.parquet(path)
+        now = written.select(*_COUNTED, F.lit(1).alias("listings"))
+        before = written.where("old IS NOT NULL").select(*[F.col(f"old.{c}") for c in _COUNTED], F.lit(-1).alias("listings"))
+        counts = _sum_price_counts(now.unionByName(before).where("price IS NOT NULL"))
+        store.commit(run_id, appends={"seen": [path], "price_counts": [store.stage(attempt, "price_counts", counts)]})
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if store.committed(f"batch {batch_id}") is not None:
+            return
+        attempt = store.new_attempt()
+        fresh = store.spark.read.parquet(store.stage(attempt, "fresh", _newest(upd.valid_clean(batch)).select(*names)))
+        known = _newest(store.read("seen", _SEEN_SCHEMA).join(fresh.select("id"), "id", "left_semi"))
+        known = known.select("id", F.struct(*names[1:]).alias("old"))
+        order = ["scraped_at", "landed_at", "src_file", "line_no"]
+        newer = F.col("old").isNull() | (F.struct(*order) > F.struct(*[F.col(f"old.{c}") for c in order]))
+        publish(f"batch {batch_id}", attempt, fresh.join(known, "id", "left").where(newer))
+
+    if store.committed("snapshot") is None:
+        lines = upd.snapshot_state(rows, job="popular_neighbourhoods")
+        times = [F.lit(None).cast(_SEEN_SCHEMA[c].dataType).alias(c) for c in names[1:5]]
+        old = F.lit(None).cast(T.StructType(_SEEN_SCHEMA.fields[1:])).alias("old")
+        publish("snapshot", store.new_attempt(), lines.select("id", *times, *_COUNTED, old))
+    _drain(stream.writeStream.foreachBatch(run), checkpoint)
+
+
+def popular_neighbourhoods_now(store: Store, min_price: float = 300.0) -> DataFrame:
+    """Listings above a price per neighbourhood and minimum stay, after the last batch."""
+    counts = _sum_price_counts(store.read("price_counts", _PRICE_COUNTS_SCHEMA))
+    total = F.sum("listings")
+    return (
+        counts.where(documents.priced_above(F.col("price"), min_price))
+        .groupBy("neighbourhood", "minimum_nights")
+        .agg(total.alias("total_listings"), (F.sum(F.col("price") * F.col("listings")) / total).alias("avg_price"))
+    )
+
+
+def compact_popular_neighbourhoods(store: Store) -> None:
+    """Keep one state per listing and one count per price; run it while the stream is stopped."""
+    store.compact("seen", _SEEN_SCHEMA, fold=_newest)
+    store.compact("price_counts", _PRICE_COUNTS_SCHEMA, fold=_sum_price_counts)
+
+
 # ------------------------------------------------------------ documents
 
 

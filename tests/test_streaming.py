@@ -10,8 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from roomtally import schemas
+from roomtally.plans import documents, loads
 from roomtally.plans import updates as U
+from roomtally.sources import tables
 from roomtally.sources.store import Store
 from roomtally.streaming import feeds
 from tests.compare import spark_rows
@@ -152,3 +156,22 @@ def test_watermarked_counts_drop_rows_for_closed_days(spark):
     got = {(r.city, r.day): r.update_rows for r in feeds.city_counts_table(store).collect()}
     assert not any(city == "Latecity" for city, _ in got)
     assert got[("Arholnor", T0.date())] == 6
+
+
+def test_popular_neighbourhoods_equal_a_recount_after_every_batch(spark, odd, tmp_path):
+    rows, updates = tables.listing_rows(spark, odd), tables.listing_updates(spark, odd)
+    store, landed = Store(spark, str(tmp_path / "table")), None
+    # Every third row lands later than the rest, so states also arrive out of order.
+    third = "pmod(xxhash64(src_file, line_no), 3)"
+    for number in range(3):
+        part = updates.where(f"{third} = {2 - number}")
+        part.write.parquet(str(tmp_path / "landing" / str(number)))
+        landed = part if landed is None else landed.unionByName(part)
+        stream = feeds.update_stream(spark, str(tmp_path / "landing" / "*"), files_per_trigger=100)
+        feeds.popular_neighbourhoods(stream, rows, store, str(tmp_path / "checkpoint"))
+        want = documents.popular_neighbourhoods(loads.merged_documents(rows, landed), 150)
+        found = {tuple(r)[:3]: r.avg_price for r in feeds.popular_neighbourhoods_now(store, 150).collect()}
+        assert found == pytest.approx({tuple(r)[:3]: r.avg_price for r in want.collect()}) and found
+    feeds.compact_popular_neighbourhoods(store)
+    again = {tuple(r)[:3]: r.avg_price for r in feeds.popular_neighbourhoods_now(store, 150).collect()}
+    assert again == pytest.approx(found)
