@@ -20,11 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRAIN_ROWS = 10_000  # documents, about, on which the scorer is trained
+FALSE_ALARMS = 0.01
 _SYMBOLS = "#%&*$!|<>{}[]=~^\\"
-#: Words that insult a person.
+#: Words that insult a person, in English, German, French and Spanish.
 INSULTS = frozenset(
-    "clown disgusting dumb fool idiot idiotic imbecile jerk loser moron moronic pathetic scum stupid trash vermin worthless".split()
+    """
+    clown disgusting dumb fool idiot idiotic imbecile jerk loser moron moronic pathetic scum stupid trash vermin worthless
+    abschaum arschloch depp dummkopf erbärmlich schwachkopf trottel versager widerlich wertlos
+    abruti connard crétin débile dégoûtant imbécile minable ordure pathétique stupide
+    asqueroso basura escoria estúpido idiota imbécil inútil patético tonto
+    """.split()
 )
+_STRETCH = 200  # words among which different ones are counted
 BAD, GOOD, NONE = "1", "0", "-"
 
 
@@ -32,6 +39,11 @@ def _vote(value: float, good_to: float, bad_from: float) -> str:
     return GOOD if value <= good_to else BAD if value >= bad_from else NONE
 
 
+def _repeated(words: list[str]) -> float:
+    """Share of words that stood before in the same stretch, over all stretches, so that it doesn't grow with the text."""
+    return 1 - sum(len(set(words[i : i + _STRETCH])) for i in range(0, len(words), _STRETCH)) / len(words)
+
+
 def read_text(text: str) -> tuple[str, Counter[str]]:
     """The labellers' votes, one character each, and how often the document has each word, in lower case."""
     words = text.split()
@@ -39,17 +51,15 @@ def read_text(text: str) -> tuple[str, Counter[str]]:
     for word, count in Counter(words).items():
         distinct[word.strip(".,;:!?\"'()").lower()] += count
     if not words:
-        return BAD * 5 + NONE * 2, distinct
+        return BAD * 5 + NONE, distinct
     size = len(words)
-    insults = len(distinct.keys() & INSULTS)
     votes = (
         _vote(sum(map(text.count, _SYMBOLS)) / size, 0.05, 0.3),  # symbols
         _vote(sum(map(str.isupper, words)) / size, 0.1, 0.3),  # capitals
         _vote(sum(map(eq, words, words[1:])) / size, 0.05, 0.2),  # a word after itself
-        _vote(1 - len(distinct) / min(size, 200), 0.4, 0.7),  # few different words
+        _vote(_repeated(words), 0.4, 0.7),  # few different words
         _vote(-(text.count(".") + text.count(",")) / size, -0.08, -0.03),  # no sentences
-        BAD if insults else GOOD,
-        BAD if insults > 1 else NONE,
+        GOOD if distinct.keys().isdisjoint(INSULTS) else BAD,
     )
     return "".join(votes), distinct
 
@@ -60,21 +70,28 @@ def estimate_posteriors(
     """Probability that a document with each pattern of votes is bad.
 
     ``counts`` are documents per row of ``patterns``; ``known`` is 1 (bad), 0 (good)
-    or NaN (unlabelled). Votes count as independent given the class.
+    or NaN (unlabelled). Documents are bad in different ways, and a labeller only sees
+    its own, so there is one class of good documents and one of bad ones for each
+    labeller. Votes count as independent given the class. No labeller is taken to call
+    more than :data:`FALSE_ALARMS` of the good documents bad: otherwise faults that only
+    one labeller sees would pass for its errors.
     """
     votes = np.array([[vote == value for vote in pattern for value in (BAD, GOOD, NONE)] for pattern in patterns], float)
-    labellers = votes.shape[1] // 3
-    share = votes.reshape(len(patterns), labellers, 3)
-    bad = np.where(np.isnan(known), (share[:, :, 0].sum(1) + 0.1) / (share[:, :, :2].sum((1, 2)) + 1), known)
-    free = bad
+    bad_votes = votes[:, ::3]
+    classes = np.column_stack([~bad_votes.any(1), bad_votes]) + 0.01
+    possible = np.column_stack([known != 1] + [known != 0] * bad_votes.shape[1])
+    share = free = classes / classes.sum(1, keepdims=True)
     for _ in range(rounds):
-        logs = []
-        for weight in (counts * bad, counts * (1 - bad)):
-            seen = (weight @ votes).reshape(labellers, 3) + 0.1
-            logs.append(votes @ np.log(seen / seen.sum(1, keepdims=True)).ravel() + np.log(weight.sum() + 1))
-        free = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
-        bad = np.where(np.isnan(known), free, known)
-    return dict(zip(patterns, free.tolist()))
+        share = np.where(possible, share, 0)
+        weights = share / share.sum(1, keepdims=True) * counts[:, None]
+        seen = (weights.T @ votes).reshape(weights.shape[1], -1, 3) + 0.1
+        seen[0, :, 0] = np.minimum(seen[0, :, 0], FALSE_ALARMS * seen[0].sum(1))
+        rates = np.log(seen / seen.sum(2, keepdims=True)).reshape(len(seen), -1)
+        logs = votes @ rates.T + np.log(weights.sum(0) + 1)
+        free = np.exp(logs - logs.max(1, keepdims=True))
+        free /= free.sum(1, keepdims=True)
+        share = np.maximum(free, 1e-12)
+    return dict(zip(patterns, (1 - free[:, 0]).tolist()))
 
 
 def _features(votes: str, counts: Counter[str]) -> list[int]:
@@ -95,13 +112,14 @@ def _features(votes: str, counts: Counter[str]) -> list[int]:
 
 
 def fit_scorer(
-    rows: list[np.ndarray], labels: np.ndarray, trust: np.ndarray, strength: float = 5.0
+    rows: list[np.ndarray], labels: np.ndarray, trust: np.ndarray, strength: float = 5.0, most: int = 500
 ) -> tuple[dict[int, float], float]:
     """Logistic regression over hashed features: weight of each feature, and the intercept.
 
     ``labels`` are probabilities of being bad, ``trust`` weighs the rows.
     Only features whose documents' labels differ clearly from the rest
-    (``strength`` standard errors) get a weight, so that rare words stay neutral.
+    (``strength`` standard errors) get a weight, so that rare words stay neutral. Of
+    these, the ``most`` that differ most clearly are used, which bounds the model's size.
     """
     if not rows:
         return {}, -1.0
@@ -110,7 +128,7 @@ def fit_scorer(
     mean, seen = np.average(labels, weights=trust), np.bincount(places, trust[owners])
     surprise = np.bincount(places, (trust * labels)[owners]) - seen * mean
     kept = np.flatnonzero(np.abs(surprise) > strength * np.sqrt(seen * mean * (1 - mean) + 1e-9))
-    kept = kept[np.argsort(-np.abs(surprise[kept]) / np.sqrt(seen[kept]))][:500]
+    kept = kept[np.argsort(-np.abs(surprise[kept]) / np.sqrt(seen[kept]))][:most]
     column = np.full(len(features), -1)
     column[kept] = np.arange(len(kept))
     used = column[places] >= 0
@@ -166,7 +184,7 @@ def train_scorer(docs: DataFrame, labels: DataFrame | None = None, train_rows: i
     patterns = voted.groupBy("votes", "bad").count().orderBy("votes", "bad").collect()
     total = sum(row["count"] for row in patterns)
     posterior = estimate_posteriors(
-        [row.votes for row in patterns] or [NONE * 7],
+        [row.votes for row in patterns] or [NONE * 6],
         np.array([row["count"] for row in patterns] or [1], float),
         np.array([np.nan if row.bad is None else row.bad for row in patterns] or [np.nan], float),
     )

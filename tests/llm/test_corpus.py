@@ -263,3 +263,43 @@ def test_long_toxic_texts_are_rejected(spark, data_dir):
     found = quality.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), scorer).collect()
     assert len(found) == 8
     assert all(row.accepted == (row.doc_id == 0) for row in found)
+
+
+def test_quality_without_labels_finds_what_the_labellers_see(spark, data_dir):
+    """English insults and bad form are found from the votes alone; good documents stay."""
+    root = os.path.join(data_dir, "sf0.1")
+    table, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
+    scored = quality.score_documents(table, quality.train_scorer(table)).join(labels, "doc_id")
+    rows = scored.join(table.select("doc_id", "lang"), "doc_id").collect()
+    good = [r.accepted for r in rows if r.quality and not r.toxic]
+    bad = [r.accepted for r in rows if not r.quality or (r.toxic and r.lang == "en")]
+    assert sum(good) >= 0.98 * len(good)
+    assert sum(bad) <= 0.05 * len(bad)
+
+
+def test_estimated_classes_of_votes():
+    """Votes drawn at random: two kinds of bad documents, each seen by its own labeller."""
+    draw = np.random.default_rng(3)
+    kind = draw.choice(3, 5_000, p=[0.8, 0.15, 0.05])
+    seen = draw.random((5_000, 2)) < np.where(kind[:, None] == [1, 2], 0.9, 0.005)
+    votes = ["".join("01"[int(v)] for v in row) for row in seen]
+    patterns, counts = np.unique(votes, return_counts=True)
+    found = quality.estimate_posteriors(patterns.tolist(), counts.astype(float), np.full(len(patterns), np.nan))
+    for pattern in ("00", "10", "01"):
+        share = np.mean(kind[np.array(votes) == pattern] > 0)
+        assert abs(found[pattern] - share) < 0.1
+
+
+def test_repetitive_text_is_bad_at_any_length():
+    words = [f"word{i}." for i in range(40)]
+    assert [quality.read_text(" ".join(words * n))[0][3] for n in (5, 500)] == [quality.BAD] * 2
+    assert quality.read_text(" ".join(f"word{i}." for i in range(20_000)))[0][3] == quality.GOOD
+
+
+def test_scorer_keeps_odd_rows(spark):
+    """Null ids, null and empty texts and repeated rows each give a row; clashing columns stay."""
+    rows = [(None, PROSE, "x", 1.5), (1, None, "y", None), (1, "", "y", None), (2, PROSE, None, 0.0), (2, PROSE, None, 0.0)]
+    odd = spark.createDataFrame(rows, "doc_id bigint, text string, votes string, score double")
+    scorer = quality.train_scorer(odd)
+    assert quality.score_documents(odd, scorer).count() == 5
+    assert quality.keep_accepted(odd, scorer).columns == odd.columns
