@@ -107,7 +107,8 @@ def nearest_offers(places: DataFrame, count: int, farthest: float) -> DataFrame:
         return F.pmod(F.xxhash64("place"), F.col(count))
 
     def dealt(side: DataFrame) -> GroupedData:
-        side = side.withColumn("slot", F.pmod(F.xxhash64(*_MEETING), F.lit(slots)))
+        # Both sides come from the same places; columns of its own keep each side's apart.
+        side = side.select(F.pmod(F.xxhash64(*_MEETING), F.lit(slots)).alias("slot"), *[F.col(c).alias(c) for c in side.columns])
         return side.repartition(min(slots, _TASKS), "slot").groupBy("slot")
 
     offers = placed.where(F.size("offers") > 0).join(near.select(*cube, "home"), cube).join(chunks, "home")
