@@ -33,16 +33,19 @@ from roomtally.plans.loads import object_ids
 from roomtally.sources.store import Store
 
 DAY_MICROS = 86_400_000_000
+BATCH_BYTES = 1 << 30  # landed files that one batch takes, about
 
 
-def update_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed update files as a stream, in landing (file modification) order."""
-    return (
-        spark.readStream.schema(schemas.LISTING_UPDATES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+def update_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Landed update files as a stream, in landing (file modification) order.
+
+    A batch takes the waiting files up to ``bytes_per_trigger``, at least one, so an
+    extract that lands in many files isn't cut into as many batches, each with its
+    own fixed cost and its own look at the stored state. ``files_per_trigger``
+    limits batches by their number of files instead.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schemas.LISTING_UPDATES).option(*limit).option("latestFirst", "false").parquet(landing)
 
 
 def _drain(writer, checkpoint: str) -> None:

@@ -90,10 +90,19 @@ def test_copies_split_over_files_pass_once(spark):
     copy = row("a.csv", 9, 0, 1, "30", "100")
     _write(spark, f"{work}/landing/part-1", [copy] * 50)
     _write(spark, f"{work}/landing/part-2", [copy] * 50 + [row("a.csv", 9, 0, 2, "30", "100")])
-    feeds.drop_exact_duplicates(feeds.update_stream(spark, f"{work}/landing/*"), store, f"{work}/cp")
+    feeds.drop_exact_duplicates(feeds.update_stream(spark, f"{work}/landing/*", files_per_trigger=1), store, f"{work}/cp")
     assert feeds.distinct_rows(store).count() == 2
 
 
+def test_an_extract_in_many_files_is_one_batch(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "table"))
+    for i, landed in enumerate(FIRST):
+        _write(spark, str(tmp_path / "landing" / str(i)), [landed])
+    feeds.documents_from_updates(feeds.update_stream(spark, str(tmp_path / "landing" / "*")), store, str(tmp_path / "checkpoint"))
+    assert len(store.commits()) == 1
+    assert store.read("documents", schemas.DOCUMENT).count() == len(FIRST) - 1
+
+
 def test_daily_observations_stream(spark):
     work = _two_sittings(spark, lambda s, w: feeds.daily_city_observations(s, Store(spark, f"{w}/t"), f"{w}/cp"))
     got = spark_rows(feeds.daily_city_totals(Store(spark, f"{work}/t")))
