@@ -49,6 +49,14 @@ def training_frame(clean: DataFrame, test_share: float = 0.2, seed: int = 5) ->
     )
 
 
+def in_parts(frame: DataFrame) -> DataFrame:
+    """The columns that training and estimates need, in parts of bounded size however large the extract's files are.
+
+    Training reads its rows again for every level of every tree.
+    """
+    return frame.select("line_no", "id", "city", "room_type", "price", *NUMERIC, "_label", "split").hint("rebalance")
+
+
 def pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 5) -> Pipeline:
     """Indexing, encoding, assembling and the boosted trees."""
     indexers = [
@@ -85,6 +93,6 @@ def log_rmse(predictions: DataFrame) -> float:
 def price_model(spark: SparkSession, root: str) -> DataFrame:
     """Train on the snapshot and estimate the price of every line with coordinates, priced or not."""
     frame = training_frame(clean_for_documents(tables.listing_rows(spark, root), job="price_model"))
-    frame = frame.checkpoint()
+    frame = in_parts(frame).checkpoint()
     model = train(frame)
     return estimates(frame, model).drop("_label", "_pred")

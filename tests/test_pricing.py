@@ -22,3 +22,17 @@ def test_model_beats_mean_on_held_out_lines(spark, data_dir):
     located = clean_for_documents(tables.listing_rows(spark, root)).where("latitude IS NOT NULL AND longitude IS NOT NULL")
     assert every.where("predicted_price IS NOT NULL").count() == located.count()
     assert every.where("split = 'unpriced' AND price > 0").count() == 0
+
+
+def test_one_large_file_is_trained_on_in_parts(spark, data_dir):
+    frame = M.training_frame(clean_for_documents(tables.listing_rows(spark, f"{data_dir}/sf0.01")))
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    try:
+        parts = M.in_parts(frame).checkpoint()
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert frame.rdd.getNumPartitions() == 1 < parts.rdd.getNumPartitions()
+    assert parts.count() == frame.count()
