@@ -52,9 +52,11 @@ def training_frame(clean: DataFrame, test_share: float = 0.2, seed: int = 5) ->
 def in_parts(frame: DataFrame) -> DataFrame:
     """The columns that training and estimates need, in parts of bounded size however large the extract's files are.
 
-    Training reads its rows again for every level of every tree.
+    Training reads its rows again for every level of every tree. Sums depend on the order
+    of rows in their last digits, so lines keep theirs.
     """
-    return frame.select("line_no", "id", "city", "room_type", "price", *NUMERIC, "_label", "split").hint("rebalance")
+    rows = frame.select("line_no", "id", "city", "room_type", "price", *NUMERIC, "_label", "split")
+    return rows.hint("rebalance").sortWithinPartitions("line_no")
 
 
 def pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 5) -> Pipeline:
