@@ -216,42 +216,36 @@ def latest_state(stream: DataFrame, store: Store, checkpoint: str, buckets: int
     """Keep each listing's latest valid observation as update rows land.
 
     The state table is split into ``buckets`` by a hash of the listing id.
-    A batch reduces its valid rows to one per id, then rewrites only the
-    buckets it touches, merging by the observation order; invalid rows go
-    to quarantine. A late or duplicate row never replaces a later one.
+    A batch reduces its valid rows to one per id and merges them into the
+    buckets it touches: by the observation order, only rows later than their
+    listing's state are added. What they supersede stays in the files until
+    :func:`compact_latest_state`, so a batch writes what changed, not the whole
+    state; :func:`state_table` reads the latest of each. Invalid rows go to
+    quarantine. A late or duplicate row never replaces a later one.
     """
-    state_schema = _state_schema()
+    names = _state_schema().fieldNames()
+    order = ["scraped_at", "landed_at", "src_file", "line_no"]
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch {batch_id}"
-        if store.committed(run_id) is not None:
-            return
-        spark = batch.sparkSession
-        attempt = store.new_attempt()
-        flagged = upd.with_validity(batch).cache()
-        bad = flagged.where(F.col("_failed_column").isNotNull()).select(
+    def work(batch: DataFrame, batch_id: int, attempt: str) -> dict[str, list[str]]:
+        fresh = last_per_key(upd.valid_clean(batch), ["id"], upd.observation_order()).select(*names)
+        fresh = fresh.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+        bad = upd.with_validity(batch).where(F.col("_failed_column").isNotNull()).select(
             "src_file", "line_no", "landed_at", "id", F.col("_failed_column").alias("failed_column")
         )
-        valid = upd.valid_clean(flagged.where(F.col("_failed_column").isNull()).drop("_failed_column"))
-        fresh = last_per_key(valid, ["id"], upd.observation_order()).select(*_state_schema().fieldNames())
-        fresh = fresh.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-        staged = store.stage(attempt, "_fresh", fresh)
-        fresh = spark.read.parquet(staged)
+        staged = store.stage_many(attempt, {"_fresh": fresh, "quarantine": bad})
+        fresh = store.spark.read.parquet(staged["_fresh"])
         touched = sorted(r._bucket for r in fresh.select("_bucket").distinct().collect())
         old_paths = [p for b in touched for p in store.paths(_bucket_table(b))]
-        merged = fresh
         if old_paths:
-            old = spark.read.schema(state_schema).parquet(*old_paths)
-            old = old.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-            merged = old.unionByName(fresh)
-        merged = last_per_key(merged, ["id"], upd.observation_order())
-        state_path = store.stage(attempt, "state", merged, partition_by=["_bucket"])
-        replaces = {_bucket_table(b): [f"{state_path}/_bucket={b}"] for b in touched}
-        quarantine = store.stage(attempt, "quarantine", bad)
-        flagged.unpersist()
-        store.commit(run_id, appends={"quarantine": [quarantine]}, replaces=replaces)
+            old = store.spark.read.schema(_state_schema()).parquet(*old_paths)
+            known = old.select(F.col("id").alias("_id"), F.struct(*order).alias("_known"))
+            fresh = fresh.join(known, F.col("id").eqNullSafe(F.col("_id")) & (F.col("_known") >= F.struct(*order)), "left_anti")
+        state = store.stage(attempt, "state", fresh, partition_by=["_bucket"])
+        written = store.spark.read.schema(_state_schema().add("_bucket", "integer")).parquet(state)
+        changed = sorted(r._bucket for r in written.select("_bucket").distinct().collect())
+        return {"quarantine": [staged["quarantine"]]} | {_bucket_table(b): [f"{state}/_bucket={b}"] for b in changed}
 
-    _drain(stream.writeStream.foreachBatch(run), checkpoint)
+    _drain(stream.writeStream.foreachBatch(_per_batch(store, work)), checkpoint)
 
 
 def _state_schema() -> T.StructType:
@@ -283,13 +277,27 @@ def _state_schema() -> T.StructType:
 STATE_COLUMNS = [f for f in _state_schema().fieldNames() if f not in ("src_file", "line_no")]
 
 
+def _newest(seen: DataFrame) -> DataFrame:
+    """The last state of each listing; a snapshot line has no times and comes before every update."""
+    return last_per_key(seen, ["id"], upd.observation_order())
+
+
+def _state_tables(store: Store) -> list[str]:
+    return sorted({t for c in store.commits() for t in c.tables if t.startswith("state_")})
+
+
 def state_table(store: Store) -> DataFrame:
     """The current latest-state table, all buckets."""
-    names = sorted({t for c in store.commits() for t in c.tables if t.startswith("state_")})
-    current = [p for t in names for p in store.paths(t)]
+    current = [p for t in _state_tables(store) for p in store.paths(t)]
     if not current:
         return store.spark.createDataFrame([], _state_schema()).select(*STATE_COLUMNS)
-    return store.spark.read.schema(_state_schema()).parquet(*current).select(*STATE_COLUMNS)
+    return _newest(store.spark.read.schema(_state_schema()).parquet(*current)).select(*STATE_COLUMNS)
+
+
+def compact_latest_state(store: Store) -> None:
+    """Drop superseded states from the files; run it while the stream is stopped."""
+    for table in _state_tables(store):
+        store.compact(table, _state_schema(), fold=_newest)
 
 
 # --------------------------------------------- popular neighbourhoods
@@ -302,11 +310,6 @@ _COUNTED = ["neighbourhood", "minimum_nights", "price"]
 _PRICE_COUNTS_SCHEMA = T.StructType([*[_SEEN_SCHEMA[c] for c in _COUNTED], T.StructField("listings", T.LongType())])
 
 
-def _newest(seen: DataFrame) -> DataFrame:
-    """The last state of each listing; a snapshot line has no times and comes before every update."""
-    return last_per_key(seen, ["id"], upd.observation_order())
-
-
 def _sum_price_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*_COUNTED).agg(F.sum("listings").cast("long").alias("listings")).where("listings <> 0")
 

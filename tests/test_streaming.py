@@ -71,6 +71,21 @@ def test_latest_state_stream(spark):
     assert {r[0]: r[9] for r in got} == {10: 120.0, 11: 200.0, 13: 130.0}
 
 
+def test_latest_state_writes_only_what_changed(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "table"))
+    late = row("b.csv", 2, -5, 80, "11", "999")
+    for number, landed in enumerate([FIRST, [row("b.csv", 1, 30, 31, "10", "120"), late], [late, FIRST[0]]]):
+        _write(spark, str(tmp_path / "landing" / str(number)), landed)
+        feeds.latest_state(feeds.update_stream(spark, str(tmp_path / "landing" / "*")), store, str(tmp_path / "checkpoint"), buckets=1)
+    paths = store.paths("state_00000")
+    assert [spark.read.parquet(path).count() for path in paths] == [2, 1]
+    before = spark_rows(feeds.state_table(store))
+    assert {r[0]: r[9] for r in before} == {10: 120.0, 11: 200.0}
+    feeds.compact_latest_state(store)
+    assert spark.read.parquet(*store.paths("state_00000")).count() == 2
+    assert spark_rows(feeds.state_table(store)) == before
+
+
 def test_late_arrivals_stream(spark):
     work = _two_sittings(spark, lambda s, w: feeds.late_arrivals(s, f"{w}/sink", f"{w}/cp"))
     got = spark_rows(spark.read.parquet(f"{work}/sink"))
