@@ -151,7 +151,7 @@ def daily_city_observations(stream: DataFrame, store: Store, checkpoint: str) ->
     Each batch commits its count increments and the (city, day, id) keys it
     saw first. A key counts as a new listing only when no earlier batch
     committed it, so counts are exact without any lateness bound, and a
-    replayed batch adds nothing twice.
+    replayed batch adds nothing twice. Only keys of the batch's own days are read.
     """
 
     def work(batch: DataFrame, batch_id: int, attempt: str) -> dict[str, list[str]]:
@@ -159,7 +159,8 @@ def daily_city_observations(stream: DataFrame, store: Store, checkpoint: str) ->
         per_key = batch.groupBy("city", P.utc_day("scraped_at").alias("day"), "id").agg(
             F.count(F.lit(1)).alias("n"), F.sum(late).alias("late")
         )
-        seen = store.read("keys", _KEY_SCHEMA).withColumn("_seen", F.lit(True))
+        first, last = batch.select(F.min(P.utc_day("scraped_at")), F.max(P.utc_day("scraped_at"))).first()
+        seen = store.read("keys", _KEY_SCHEMA).where(F.col("day").between(F.lit(first), F.lit(last))).withColumn("_seen", F.lit(True))
         keyed = per_key.join(
             seen,
             per_key["city"].eqNullSafe(seen["city"]) & (per_key["day"] == seen["day"]) & per_key["id"].eqNullSafe(seen["id"]),
