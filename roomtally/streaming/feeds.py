@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from roomtally import schemas
 from roomtally.functions import parse as P
@@ -48,14 +49,21 @@ def update_stream(spark: SparkSession, landing: str, files_per_trigger: int | No
     return spark.readStream.schema(schemas.LISTING_UPDATES).option(*limit).option("latestFirst", "false").parquet(landing)
 
 
-def _drain(writer, checkpoint: str) -> None:
-    """Run a query until every landed file is processed, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _start(writer, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _drain(writer, checkpoint: str) -> None:
+    """Run a query until every landed file is processed, then stop."""
+    _finish(_start(writer, checkpoint))
+
+
 def _per_batch(store: Store, work: Callable[[DataFrame, int, str], dict[str, list[str]]]):
     """A foreachBatch function committing each batch once to ``store``."""
 
@@ -413,7 +421,7 @@ _WINDOW_SCHEMA = T.StructType(
 
 
 def city_counts_watermarked(
-    stream: DataFrame, store: Store, checkpoint: str, lateness: str = "2 days", rsd: float = 0.02
+    stream: DataFrame, store: Store, checkpoint: str, lateness: str = "2 days", rsd: float = 0.02, state_partitions: int = 8
 ) -> None:
     """Rows and approximate distinct listings per city and scrape day, with a lateness bound.
 
@@ -425,6 +433,11 @@ def city_counts_watermarked(
     can keep mergeable in state; ``rsd`` sets its relative error and its
     size (the sketch of every open day is rewritten to the state store each
     batch, so a finer sketch costs state I/O).
+
+    The state has one row per city and open day, however many updates land, while
+    each of its partitions costs most of a second per batch. So it is kept in
+    ``state_partitions`` parts, whatever the session's number of shuffle partitions; a
+    restarted query keeps the number it began with.
     """
     counts = (
         stream.withWatermark("scraped_at", lateness)
@@ -439,7 +452,15 @@ def city_counts_watermarked(
     def work(batch: DataFrame, batch_id: int, attempt: str) -> dict[str, list[str]]:
         return {"counts": [store.stage(attempt, "counts", batch.withColumn("_batch", F.lit(batch_id).cast("long")))]}
 
-    _drain(counts.writeStream.outputMode("update").foreachBatch(_per_batch(store, work)), checkpoint)
+    conf, partitions = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(partitions)
+    try:
+        # A query keeps the settings that hold when it starts.
+        conf.set(partitions, str(state_partitions))
+        query = _start(counts.writeStream.outputMode("update").foreachBatch(_per_batch(store, work)), checkpoint)
+    finally:
+        conf.set(partitions, before)
+    _finish(query)
 
 
 def city_counts_table(store: Store) -> DataFrame:

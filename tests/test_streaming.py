@@ -160,6 +160,19 @@ def test_watermarked_counts_with_a_generous_bound_are_exact(spark):
     assert _city_counts(spark, "365 days") == exact
 
 
+def test_watermarked_counts_keep_few_state_partitions(spark, tmp_path):
+    _write(spark, f"{tmp_path}/landing/part-1", FIRST)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        stream = feeds.update_stream(spark, f"{tmp_path}/landing/*")
+        feeds.city_counts_watermarked(stream, Store(spark, f"{tmp_path}/t"), f"{tmp_path}/cp", state_partitions=3)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "cp" / "state" / "0").iterdir() if p.name.isdigit()]) == 3
+
+
 def test_watermarked_counts_drop_rows_for_closed_days(spark):
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     store = Store(spark, f"{work}/t")
