@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtally.operators.clean import CLEAN_FOR_DOCUMENTS_SQL, clean_for_documents
-from roomtally.operators.lookup import lookup
-from roomtally.operators.nearest import nearest_offers
+from roomtally.operators.nearest import nearest_prices
 from roomtally.sources import tables
 
-_SPOT = ["room_type", "latitude", "longitude"]
+_SPOT = ["kind", "latitude", "longitude"]
+_RESULT = ["comparables", "median_price", "farthest_metres"]
+_FEW = 100_000  # crowded spots that are sent to every task
 
 
 def with_comparables(clean: DataFrame, k: int = 20, max_distance: int = 2_000) -> DataFrame:
@@ -20,30 +21,31 @@ def with_comparables(clean: DataFrame, k: int = 20, max_distance: int = 2_000) -
     most ``max_distance`` metres away, equally near ones by line. ``median_price`` and
     ``farthest_metres`` are NULL without any.
 
-    Listings at one spot share their neighbours, so a spot is searched from once and
-    offers only its first ``k + 1`` prices, however many listings it has.
+    A crowded spot has more than ``k + 1`` listings. Only its first ``k + 1`` prices can
+    be among anyone's comparables, and all its further listings have the same ones, so
+    it is searched from ``k + 2`` times, however many listings it has.
     """
     located = clean.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    lines = located.select("line_no", "id", "price", F.struct(*_SPOT).alias("spot")).checkpoint()
-    spots = lines.groupBy("spot").agg(F.min("line_no").alias("place"), F.count("*").alias("lines")).checkpoint()
-    first = lines.where(F.col("price").isNotNull()).withColumn("nth", F.row_number().over(Window.partitionBy("spot").orderBy("line_no")))
-    offers = first.where(F.col("nth") <= k + 1).groupBy("spot").agg(F.collect_list(F.struct("line_no", "price")).alias("offers"))
-    places = spots.join(offers, "spot", "left").select(
-        "place", F.col("spot.room_type").alias("kind"), "spot.latitude", "spot.longitude", F.coalesce("offers", F.array()).alias("offers")
-    ).checkpoint()
-    found = spots.join(nearest_offers(places, k + 1, max_distance), "place").select("spot", "lines", "found")
-
-    others = F.slice(F.filter("found", lambda o: o["line_no"] != F.col("line_no")), 1, k)
-    near = lookup(lines, found, "spot", "lines").select("line_no", "id", "price", F.coalesce(others, F.array()).alias("near"))
-    prices = F.array_sort(F.transform("near", lambda o: o["price"]))
-    return near.select(
-        "line_no",
-        "id",
-        "price",
-        F.size("near").cast("long").alias("comparables"),
-        F.get(prices, F.floor((F.size("near") - 1) / 2).cast("int")).alias("median_price"),
-        F.array_max(F.transform("near", lambda o: o["metres"])).alias("farthest_metres"),
-    )
+    kind = F.coalesce(F.concat(F.lit("="), "room_type"), F.lit("")).alias("kind")  # NULL equals NULL
+    lines = located.select("line_no", "id", "price", kind, "latitude", "longitude")
+    crowded = lines.groupBy(*_SPOT).count().where(F.col("count") > k + 1).select(*_SPOT, F.lit(True).alias("crowded")).checkpoint()
+    spots = crowded.count()
+    if not spots:
+        return nearest_prices(lines.withColumn("nth", F.lit(0)), k, max_distance).select("line_no", "id", "price", *_RESULT)
+
+    def sent(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if spots <= _FEW else table
+
+    rank = F.struct(F.col("price").isNull().alias("unpriced"), "line_no")
+    marked = lines.join(sent(crowded), _SPOT, "left")
+    crowd = marked.where("crowded").drop("crowded")
+    first = crowd.withColumn("nth", F.row_number().over(Window.partitionBy(*_SPOT).orderBy(F.col("price").isNull(), "line_no"))).where(F.col("nth") <= k + 2)
+    alone = marked.where(F.col("crowded").isNull()).drop("crowded").withColumn("nth", F.lit(0))
+    found = nearest_prices(alone.unionByName(first), k, max_distance).checkpoint()
+    further = found.where(F.col("nth") == k + 2).select(*_SPOT, rank.alias("since"), *_RESULT)
+    rest = crowd.join(sent(further), _SPOT).where(rank >= F.col("since"))
+    columns = ["line_no", "id", "price", *_RESULT]
+    return found.where(F.col("nth") <= k + 1).select(*columns).unionByName(rest.select(*columns))
 
 
 # ------------------------------------------------------------------ jobs

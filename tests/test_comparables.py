@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from roomtally.operators import lookup, nearest
@@ -48,3 +49,19 @@ def test_crowded_spots_poles_and_date_line(spark, monkeypatch, k, farthest, chun
     found = C.with_comparables(spark.createDataFrame(rows, COLUMNS).repartition(4), k, farthest)
     assert {tuple(row) for row in found.collect()} == set(plain(rows, k, farthest))
     assert C.with_comparables(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_crowded_spots_without_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(C, "_FEW", 0)
+    rows = [(line, line, None if line % 5 == 0 else float(line % 11), "Private room", 51.5 + line % 3 / 10_000, -0.1) for line in range(60)]
+    found = C.with_comparables(spark.createDataFrame(rows, COLUMNS), 3, 500)
+    assert sorted(tuple(row) for row in found.collect()) == sorted(plain(rows, 3, 500))
+
+
+def test_a_denser_area_does_not_widen_the_search():
+    def met(lines):
+        at = np.column_stack([np.random.default_rng(1).uniform(0, 4_000, (lines, 2)), np.zeros(lines)])
+        every = np.arange(lines)
+        return sum(len(own) * len(near) for own, near, *_ in nearest._blocks(at, every, every, 21, 2_001.0)) / lines
+
+    assert met(32_000) < 1.5 * met(2_000)
